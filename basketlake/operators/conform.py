@@ -5,8 +5,9 @@ All functions are pure DataFrame -> DataFrame transformations: no I/O and no act
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlake.functions import lenient_double, lenient_int, lenient_long
 
@@ -30,32 +31,60 @@ def _lineage(df: DataFrame) -> list:
     return [F.col(c) for c in LINEAGE_COLUMNS if c in df.columns]
 
 
-def typed_orders(bronze_orders: DataFrame) -> DataFrame:
+_LENIENT = {"bigint": lenient_long, "int": lenient_int, "double": lenient_double}
+
+
+def _typed(df: DataFrame, column: str, type_name: str) -> Column:
+    """Lenient cast of a text column; a column that is already typed is cast exactly."""
+    if isinstance(df.schema[column].dataType, T.StringType) and type_name != "string":
+        return _LENIENT[type_name](column).alias(column)
+    return F.col(column).cast(type_name).alias(column)
+
+
+def typed_orders(bronze_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast bronze order text to typed columns, keeping ``eval_set`` and lineage as is.
 
     Integral columns take the integer part of their decimal text (``3.9`` -> 3);
     values that do not fit give NULL. No trimming, filtering or de-duplication.
+    Columns named in ``keep`` are carried through unchanged after the lineage.
     """
+    types = [
+        ("order_id", "bigint"),
+        ("user_id", "bigint"),
+        ("eval_set", "string"),
+        ("order_number", "int"),
+        ("order_dow", "int"),
+        ("order_hour_of_day", "int"),
+        ("days_since_prior_order", "double"),
+    ]
     return bronze_orders.select(
-        lenient_long("order_id").alias("order_id"),
-        lenient_long("user_id").alias("user_id"),
-        F.col("eval_set"),
-        lenient_int("order_number").alias("order_number"),
-        lenient_int("order_dow").alias("order_dow"),
-        lenient_int("order_hour_of_day").alias("order_hour_of_day"),
-        lenient_double("days_since_prior_order").alias("days_since_prior_order"),
-        *_lineage(bronze_orders),
+        *[_typed(bronze_orders, c, t) for c, t in types], *_lineage(bronze_orders), *keep
     )
 
 
-def typed_order_lines(bronze_lines: DataFrame) -> DataFrame:
-    """Cast bronze order-line text to typed columns, keeping lineage."""
+def typed_order_lines(bronze_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast bronze order-line text to typed columns, keeping lineage (and ``keep``)."""
+    types = [
+        ("order_id", "bigint"),
+        ("product_id", "bigint"),
+        ("add_to_cart_order", "int"),
+        ("reordered", "int"),
+    ]
     return bronze_lines.select(
-        lenient_long("order_id").alias("order_id"),
-        lenient_long("product_id").alias("product_id"),
-        lenient_int("add_to_cart_order").alias("add_to_cart_order"),
-        lenient_int("reordered").alias("reordered"),
-        *_lineage(bronze_lines),
+        *[_typed(bronze_lines, c, t) for c, t in types], *_lineage(bronze_lines), *keep
+    )
+
+
+def typed_products(bronze_products: DataFrame) -> DataFrame:
+    """Cast bronze product text to typed columns, keeping lineage."""
+    types = [
+        ("product_id", "bigint"),
+        ("product_name", "string"),
+        ("aisle_id", "bigint"),
+        ("department_id", "int"),
+    ]
+    return bronze_products.select(
+        *[_typed(bronze_products, c, t) for c, t in types], *_lineage(bronze_products)
     )
 
 

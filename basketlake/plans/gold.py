@@ -43,19 +43,23 @@ def temporal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.temporal_volume(Extracts(spark, data_dir).orders)
 
 
-def build_all_marts(ex: Extracts, run_timestamp=None) -> dict[str, DataFrame]:
+def marts_from(
+    orders: DataFrame, prior_lines: DataFrame, catalog: DataFrame, run_timestamp=None
+) -> dict[str, DataFrame]:
     """The five marts keyed by their table names, in publishing order."""
-    catalog = catalog_of(ex)
     return {
-        "user_behavior": marts.user_behavior(
-            ex.orders, ex.prior_lines, run_timestamp=run_timestamp
-        ),
+        "user_behavior": marts.user_behavior(orders, prior_lines, run_timestamp=run_timestamp),
         "reorder_features": marts.reorder_features(
-            ex.orders, ex.prior_lines, run_timestamp=run_timestamp
+            orders, prior_lines, run_timestamp=run_timestamp
         ),
         "product_performance": marts.product_performance(
-            ex.prior_lines, catalog, run_timestamp=run_timestamp
+            prior_lines, catalog, run_timestamp=run_timestamp
         ),
-        "retention_segments": marts.retention_segments(ex.orders, run_timestamp=run_timestamp),
-        "temporal_volume": marts.temporal_volume(ex.orders, run_timestamp=run_timestamp),
+        "retention_segments": marts.retention_segments(orders, run_timestamp=run_timestamp),
+        "temporal_volume": marts.temporal_volume(orders, run_timestamp=run_timestamp),
     }
+
+
+def build_all_marts(ex: Extracts, run_timestamp=None) -> dict[str, DataFrame]:
+    """The five marts over the extracts of a data folder."""
+    return marts_from(ex.orders, ex.prior_lines, catalog_of(ex), run_timestamp)

@@ -155,3 +155,26 @@ def lake_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under :func:`lake_root`."""
     return f"{lake_root(spark).rstrip('/')}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def append_batch(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **options) -> int:
+    """Add ``df`` to an append-only table as one new committed batch; return its number.
+
+    Loaded batches are never rewritten. Readers see the union of committed batches.
+    """
+    _, number = write_candidate(df, location, fmt, **options)
+    commit(df.sparkSession, location, number)
+    return number
+
+
+def read_batches(
+    spark: SparkSession, location: str, schema, fmt: str = DEFAULT_FORMAT, **options
+) -> DataFrame:
+    """Union of all committed batches of an append-only table (empty if none)."""
+    paths = [
+        f"{location.rstrip('/')}/{_VERSIONS}/{n:020d}"
+        for n in committed_versions(spark, location)
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).options(**options).schema(schema).load(paths)
