@@ -34,10 +34,10 @@ def run_timestamp() -> Column:
 
 def stage_with_rules(
     df: DataFrame, location: str, contract: quality.TableContract
-) -> tuple[int, DataFrame, list[tuple[str, int]]]:
+) -> tuple[tables.Candidate, DataFrame, list[tuple[str, int]]]:
     """Write ``df`` as an uncommitted version, counting its row rules during the write.
 
-    Returns the version number, the staged data read back, and ``(rule, violations)``
+    Returns the uncommitted candidate, the staged data read back, and ``(rule, violations)``
     for the row rules followed by the key rules (checked on the staged files), plus
     the row count under the name ``__rows``.
     """
@@ -46,15 +46,15 @@ def stage_with_rules(
     metrics = [F.count(F.lit(1)).alias(ROW_COUNT_METRIC)] + [
         F.count_if(rule.violated()).alias(rule.name) for rule in rules
     ]
-    path, number = tables.write_candidate(df.observe(observation, *metrics), location)
+    candidate = tables.write_candidate(df.observe(observation, *metrics), location)
     observed = observation.get
-    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(candidate.path)
     counts = [(rule.name, int(observed[rule.name])) for rule in rules]
     for key_rule in contract.key_rules:
         repeated = quality.repeated_key_count(staged, key_rule.keys, key_rule.name)
         counts.append((key_rule.name, int(repeated.first()["violations"])))
     counts.append((ROW_COUNT_METRIC, int(observed[ROW_COUNT_METRIC])))
-    return number, staged, counts
+    return candidate, staged, counts
 
 
 def _rule_counts(counts: list[tuple[str, int]]) -> list[tuple[str, int]]:
@@ -65,11 +65,11 @@ def publish_validated(
     df: DataFrame, location: str, contract: quality.TableContract
 ) -> tuple[bool, list[tuple[str, int]]]:
     """Stage, check and promote ``df`` only if every rule has zero violations."""
-    number, _, counts = stage_with_rules(df, location, contract)
+    candidate, _, counts = stage_with_rules(df, location, contract)
     rule_counts = _rule_counts(counts)
     passed = all(v == 0 for _, v in rule_counts)
     if passed:
-        tables.commit(df.sparkSession, location, number)
+        tables.commit(df.sparkSession, candidate)
     return passed, rule_counts
 
 
@@ -125,19 +125,20 @@ def refresh_silver(
     Returns ``(table_name, rule, violations)`` rows; relationships are reported under
     the table name ``relationships`` and are checked on the staged files.
     """
-    staged, numbers, report = {}, {}, []
+    staged, pending, report = {}, [], []
     for name, df in candidates.items():
         location = f"{lake}/silver/{name}"
-        number, staged_df, counts = stage_with_rules(df, location, SILVER_CONTRACTS[name])
-        staged[name], numbers[name] = staged_df, (location, number)
+        candidate, staged_df, counts = stage_with_rules(df, location, SILVER_CONTRACTS[name])
+        staged[name] = staged_df
+        pending.append(candidate)
         report += [(name, r, v) for r, v in _rule_counts(counts)]
     audit = tc.relationship_audit(
         staged["orders"], staged["order_products"], staged["product_catalog"]
     )
     report += [("relationships", r.rule, int(r.violations)) for r in audit.collect()]
     if all(v == 0 for _, _, v in report):
-        for location, number in numbers.values():
-            tables.commit(spark, location, number)
+        for candidate in pending:
+            tables.commit(spark, candidate)
     return report
 
 
@@ -157,11 +158,11 @@ def refresh_gold(
     out = []
     for name, df in marts.items():
         location = f"{lake}/gold/{name}"
-        number, _, counts = stage_with_rules(df, location, tc.GOLD_CONTRACTS[name])
+        candidate, _, counts = stage_with_rules(df, location, tc.GOLD_CONTRACTS[name])
         failed = sum(1 for _, v in _rule_counts(counts) if v > 0)
         rows = dict(counts)[ROW_COUNT_METRIC]
         if failed == 0:
-            tables.commit(spark, location, number)
+            tables.commit(spark, candidate)
         out.append((name, rows, failed, failed == 0))
     return out
 

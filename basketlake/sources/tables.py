@@ -22,6 +22,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,29 +45,49 @@ def _child(spark: SparkSession, path: str, *parts: str):
     )
 
 
-def _numbered_children(spark: SparkSession, location: str, folder: str) -> list[int]:
+def _committed_folders(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """``(version, folder)`` of every committed version, oldest first.
+
+    A marker is named ``<version>.<token>`` and points at ``_versions/<version>.<token>``;
+    if two attempts committed the same version, the smallest marker name wins.
+    """
     fs, _ = _fs(spark, location)
-    path = _child(spark, location, folder)
+    path = _child(spark, location, _COMMITTED)
     if not fs.exists(path):
         return []
-    out = []
+    chosen: dict[int, str] = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.isdigit():
-            out.append(int(name))
-    return sorted(out)
+        number, _, token = name.partition(".")
+        if not number.isdigit() or not token:
+            continue
+        n = int(number)
+        if n not in chosen or name < chosen[n]:
+            chosen[n] = name
+    return [(n, f"{location.rstrip('/')}/{_VERSIONS}/{chosen[n]}") for n in sorted(chosen)]
+
+
+def _used_numbers(spark: SparkSession, location: str) -> list[int]:
+    fs, _ = _fs(spark, location)
+    out = []
+    for folder in (_VERSIONS, _COMMITTED):
+        path = _child(spark, location, folder)
+        if fs.exists(path):
+            for status in fs.listStatus(path):
+                number = status.getPath().getName().partition(".")[0]
+                if number.isdigit():
+                    out.append(int(number))
+    return out
 
 
 def committed_versions(spark: SparkSession, location: str) -> list[int]:
     """Committed version numbers of a table, oldest first."""
-    return _numbered_children(spark, location, _COMMITTED)
+    return [n for n, _ in _committed_folders(spark, location)]
 
 
 def current_version_path(spark: SparkSession, location: str) -> str | None:
-    versions = committed_versions(spark, location)
-    if not versions:
-        return None
-    return f"{location.rstrip('/')}/{_VERSIONS}/{versions[-1]:020d}"
+    folders = _committed_folders(spark, location)
+    return folders[-1][1] if folders else None
 
 
 def read_table(
@@ -80,32 +101,46 @@ def read_table(
     return reader.load(path)
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A written but not yet visible version of a table."""
+
+    location: str
+    number: int
+    token: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.location.rstrip('/')}/{_VERSIONS}/{self.number:020d}.{self.token}"
+
+
 def write_candidate(
-    df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **options
-) -> tuple[str, int]:
-    """Write ``df`` as a new, not yet visible version; return its path and number."""
+    df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, number: int | None = None, **options
+) -> Candidate:
+    """Write ``df`` as a new, not yet visible version of ``location``."""
     spark = df.sparkSession
-    existing = _numbered_children(spark, location, _VERSIONS)
-    number = (existing[-1] + 1) if existing else 1
-    path = f"{location.rstrip('/')}/{_VERSIONS}/{number:020d}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-    return path, number
+    if number is None:
+        used = _used_numbers(spark, location)
+        number = (max(used) + 1) if used else 1
+    candidate = Candidate(location, number, uuid.uuid4().hex[:12])
+    df.write.format(fmt).options(**options).mode("errorifexists").save(candidate.path)
+    return candidate
 
 
-def commit(spark: SparkSession, location: str, number: int) -> None:
-    """Make version ``number`` the visible table by creating its marker."""
-    fs, _ = _fs(spark, location)
-    fs.mkdirs(_child(spark, location, _COMMITTED))
-    marker = _child(spark, location, _COMMITTED, f"{number:020d}")
-    if not fs.createNewFile(marker):
-        raise RuntimeError(f"version {number} of {location} is already committed")
+def commit(spark: SparkSession, candidate: Candidate) -> None:
+    """Make a written candidate the visible version by creating its marker."""
+    fs, _ = _fs(spark, candidate.location)
+    fs.mkdirs(_child(spark, candidate.location, _COMMITTED))
+    name = f"{candidate.number:020d}.{candidate.token}"
+    if not fs.createNewFile(_child(spark, candidate.location, _COMMITTED, name)):
+        raise RuntimeError(f"{name} of {candidate.location} is already committed")
 
 
 def write_table(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **options) -> str:
     """Replace the table's data and schema; the old version stays visible until done."""
-    path, number = write_candidate(df, location, fmt, **options)
-    commit(df.sparkSession, location, number)
-    return path
+    candidate = write_candidate(df, location, fmt, **options)
+    commit(df.sparkSession, candidate)
+    return candidate.path
 
 
 def publish_checked(
@@ -120,11 +155,11 @@ def publish_checked(
     Returns whether the candidate was promoted and the staged data as read back.
     """
     spark = df.sparkSession
-    path, number = write_candidate(df, location, fmt, **options)
-    staged = spark.read.format(fmt).options(**options).schema(df.schema).load(path)
+    candidate = write_candidate(df, location, fmt, **options)
+    staged = spark.read.format(fmt).options(**options).schema(df.schema).load(candidate.path)
     passed = bool(check(staged))
     if passed:
-        commit(spark, location, number)
+        commit(spark, candidate)
     return passed, staged
 
 
@@ -162,19 +197,49 @@ def append_batch(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **opti
 
     Loaded batches are never rewritten. Readers see the union of committed batches.
     """
-    _, number = write_candidate(df, location, fmt, **options)
-    commit(df.sparkSession, location, number)
-    return number
+    candidate = write_candidate(df, location, fmt, **options)
+    commit(df.sparkSession, candidate)
+    return candidate.number
+
+
+def commit_batch_once(
+    df: DataFrame, location: str, number: int, fmt: str = DEFAULT_FORMAT, **options
+) -> bool:
+    """Append ``df`` as batch ``number`` unless that batch is already committed.
+
+    This makes a streaming ``foreachBatch`` sink exactly-once: a batch replayed after
+    a failure finds its marker and adds nothing. Returns whether rows were added.
+    """
+    spark = df.sparkSession
+    if number in committed_versions(spark, location):
+        return False
+    candidate = write_candidate(df, location, fmt, number=number, **options)
+    commit(spark, candidate)
+    return True
 
 
 def read_batches(
     spark: SparkSession, location: str, schema, fmt: str = DEFAULT_FORMAT, **options
 ) -> DataFrame:
     """Union of all committed batches of an append-only table (empty if none)."""
-    paths = [
-        f"{location.rstrip('/')}/{_VERSIONS}/{n:020d}"
-        for n in committed_versions(spark, location)
-    ]
+    paths = [folder for _, folder in _committed_folders(spark, location)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).options(**options).schema(schema).load(paths)
+
+
+def publish_folder_once(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -> bool:
+    """Write ``df`` to a staging folder and rename it to ``target`` if that is absent.
+
+    Readers that list ``target``'s parent (such as a streaming file source) see the
+    folder complete or not at all. Returns whether the folder was published.
+    """
+    spark = df.sparkSession
+    fs, dest = _fs(spark, target)
+    if fs.exists(dest):
+        return False
+    parent = target.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging/{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).mode("errorifexists").save(staging)
+    _, src = _fs(spark, staging)
+    return bool(fs.rename(src, dest))
