@@ -243,3 +243,9 @@ def publish_folder_once(df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT) -
     df.write.format(fmt).mode("errorifexists").save(staging)
     _, src = _fs(spark, staging)
     return bool(fs.rename(src, dest))
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, e.g. before a stream starts on it."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
