@@ -43,12 +43,15 @@ def land_bronze(spark: SparkSession, landing_df: DataFrame, lake: str) -> DataFr
     try:
         verdicts = landing.file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
         stamp = load_time_literal()
-        for contract in SOURCE_CONTRACTS:
+
+        def land(contract):
             rows = landing.accepted_rows(lines, verdicts, contract)
-            tables.write_table(
+            return lambda: tables.write_table(
                 landing.with_lineage(rows, contract, stamp),
                 bronze_location(lake, contract.table_name),
             )
+
+        tables.run_concurrently({c.table_name: land(c) for c in SOURCE_CONTRACTS})
         tables.write_table(
             landing.file_status(verdicts), bronze_location(lake, FILE_STATUS_TABLE)
         )

@@ -126,9 +126,13 @@ def refresh_silver(
     the table name ``relationships`` and are checked on the staged files.
     """
     staged, pending, report = {}, [], []
-    for name, df in candidates.items():
-        location = f"{lake}/silver/{name}"
-        candidate, staged_df, counts = stage_with_rules(df, location, SILVER_CONTRACTS[name])
+    results = tables.run_concurrently(
+        {
+            name: (lambda n=name, d=df: stage_with_rules(d, f"{lake}/silver/{n}", SILVER_CONTRACTS[n]))
+            for name, df in candidates.items()
+        }
+    )
+    for name, (candidate, staged_df, counts) in results.items():
         staged[name] = staged_df
         pending.append(candidate)
         report += [(name, r, v) for r, v in _rule_counts(counts)]
@@ -155,16 +159,17 @@ def refresh_gold(
     spark: SparkSession, marts: dict[str, DataFrame], lake: str
 ) -> list[tuple[str, int, int, bool]]:
     """Stage, check and publish each mart on its own; ``(mart, rows, failed, published)``."""
-    out = []
-    for name, df in marts.items():
-        location = f"{lake}/gold/{name}"
-        candidate, _, counts = stage_with_rules(df, location, tc.GOLD_CONTRACTS[name])
+    def publish(name: str, df: DataFrame):
+        candidate, _, counts = stage_with_rules(df, f"{lake}/gold/{name}", tc.GOLD_CONTRACTS[name])
         failed = sum(1 for _, v in _rule_counts(counts) if v > 0)
-        rows = dict(counts)[ROW_COUNT_METRIC]
         if failed == 0:
             tables.commit(spark, candidate)
-        out.append((name, rows, failed, failed == 0))
-    return out
+        return (name, dict(counts)[ROW_COUNT_METRIC], failed, failed == 0)
+
+    done = tables.run_concurrently(
+        {name: (lambda n=name, d=df: publish(n, d)) for name, df in marts.items()}
+    )
+    return [done[name] for name in marts]
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,3 +249,17 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if missing, e.g. before a stream starts on it."""
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from a thread pool; return ``{name: result}``.
+
+    Spark schedules jobs submitted from several driver threads side by side, so
+    independent writes share the cluster instead of queueing behind each other.
+    The first failure is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: future.result() for name, future in futures.items()}
