@@ -155,3 +155,33 @@ def test_approx_column_cardinality_within_bounds(spark, sf_medium):
         rows, distinct = exact[(r.table_name, r.column_name)]
         assert r.rows == rows
         assert abs(r.approx_distinct - distinct) <= 0.08 * max(distinct, 1)
+
+
+def test_pair_counts_with_giant_baskets_match_brute_force(spark):
+    # Made-up baskets: many small ones plus two giant ones holding every product.
+    import random
+
+    rng = random.Random(3)
+    products = list(range(1, 41))
+    rows = []
+    for order in range(1, 400):
+        for p in rng.sample(products, rng.randint(1, 5)):
+            rows.append((order, p))
+    for order in (1000, 1001):
+        rows += [(order, p) for p in products]
+    df = spark.createDataFrame(rows, "order_id long, product_id long")
+    baskets_by_order = defaultdict(set)
+    for o, p in rows:
+        baskets_by_order[o].add(p)
+    pair = Counter()
+    single = Counter()
+    for b in baskets_by_order.values():
+        single.update(b)
+        pair.update(itertools.combinations(sorted(b), 2))
+    expected = {(a, c): (n, single[a], single[c]) for (a, c), n in pair.items() if n >= 5}
+    for giant in (10, 1000):
+        got = {
+            (r.product_a, r.product_b): (r.orders, r.orders_a, r.orders_b)
+            for r in baskets.pair_counts(df, 5, giant_basket=giant).collect()
+        }
+        assert got == expected
