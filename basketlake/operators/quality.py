@@ -138,9 +138,16 @@ def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Dat
 def orphan_count(
     child: DataFrame, parent: DataFrame, keys: Sequence[str], rule_name: str
 ) -> DataFrame:
+    """Child rows without a parent, as a report row.
+
+    Child rows are first counted per key (partially aggregated map-side), so the anti
+    join carries one row per key value instead of one per child row; a hot key such
+    as a product in most baskets collapses before any shuffle.
+    """
+    per_key = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        orphan_rows(child, parent, keys)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        orphan_rows(per_key, parent, keys)
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
         .select(F.lit(rule_name).alias("rule"), "violations")
     )
 
