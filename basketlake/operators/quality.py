@@ -181,6 +181,16 @@ def column_check(table_name: str, df: DataFrame, expected: Sequence[str]) -> dic
     }
 
 
+def require_columns(df: DataFrame, expected: Sequence[str], table_name: str) -> None:
+    """Raise :class:`DataQualityError` unless the column names, order and case match."""
+    if list(df.columns) != list(expected):
+        raise DataQualityError(
+            table_name,
+            [("columns", 1)],
+            {"columns": [{"actual": list(df.columns), "expected": list(expected)}]},
+        )
+
+
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """NULL count per column (NaN is not NULL), all columns in one scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])

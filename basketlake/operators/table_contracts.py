@@ -22,7 +22,8 @@ from basketlake.operators.quality import (
     outside_rule,
     repeated_key_count,
 )
-from basketlake.sources.contracts import ORDERS
+from basketlake.functions import is_numeric_text
+from basketlake.sources.contracts import ORDERS, SourceContract
 
 ORDER_COLUMNS = ORDERS.columns
 # Largest valid days-since-prior-order value.
@@ -125,6 +126,21 @@ def temporal_rules() -> list[RowRule]:
     ]
 
 
+def raw_contract(source: SourceContract) -> TableContract:
+    """Bronze text of one source: numeric columns must hold plain decimal text."""
+
+    def rules() -> list[RowRule]:
+        return [
+            RowRule(
+                f"numeric_text_{c}",
+                lambda c=c: F.col(c).isNotNull() & ~is_numeric_text(F.col(c)),
+            )
+            for c in source.numeric_columns
+        ]
+
+    return TableContract(source.table_name, source.columns, rules)
+
+
 SILVER_ORDERS = TableContract("orders", ORDER_COLUMNS, order_rules)
 SILVER_PRIOR_LINES = TableContract("order_products_prior", LINE_COLUMNS, order_line_rules)
 SILVER_TRAIN_LINES = TableContract("order_products_train", LINE_COLUMNS, order_line_rules)

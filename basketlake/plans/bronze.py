@@ -15,9 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.operators import conform
-from basketlake.sources import landing, tables
-from basketlake.sources.contracts import ORDERS, PRODUCTS, SOURCE_CONTRACTS
+from basketlake.operators import conform, quality, table_contracts
+from basketlake.sources import csv_files, landing, tables
+from basketlake.sources.contracts import ORDERS, PRODUCTS, SOURCE_CONTRACTS, SourceContract
 from basketlake.sources.extracts import Extracts
 
 FILE_STATUS_TABLE = "_file_status"
@@ -61,6 +61,22 @@ def land_bronze(spark: SparkSession, landing_df: DataFrame, lake: str) -> DataFr
     return tables.read_table(spark, bronze_location(lake, FILE_STATUS_TABLE))
 
 
+def ingest_file(
+    spark: SparkSession, folder: str, contract: SourceContract, lake: str
+) -> tuple[str, str]:
+    """Land one delivered CSV file from disk: strict read, contract check, lineage, write.
+
+    The file must have the contracted header and plain decimal text in its numeric
+    columns, otherwise :class:`~basketlake.operators.quality.DataQualityError` is raised
+    and nothing is written. Returns ``(file name, bronze table name)``.
+    """
+    raw = csv_files.read_raw_csv(spark, folder, contract)
+    quality.enforce(raw, table_contracts.raw_contract(contract))
+    stamped = landing.with_lineage(raw, contract, load_time_literal())
+    tables.write_table(stamped, bronze_location(lake, contract.table_name))
+    return contract.file_name, contract.table_name
+
+
 def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all delivered files of a data folder; one status row per file."""
     lake = tables.new_run_folder(spark, "bronze")

@@ -69,3 +69,22 @@ def test_ragged_line_fails_whole_read(spark, tmp_path):
     df = csv_files.read_raw_csv(spark, str(tmp_path), AISLES)
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_ingest_file_lands_text_with_lineage(spark, tmp_path):
+    from basketlake.operators.quality import DataQualityError
+    from basketlake.plans import bronze
+    from basketlake.sources import tables
+
+    _write(tmp_path, "aisles.csv", "aisle_id,aisle\n1,fresh fruit\n2, frozen \n")
+    lake = str(tmp_path / "lake")
+    assert bronze.ingest_file(spark, str(tmp_path), AISLES, lake) == ("aisles.csv", "aisles")
+    rows = tables.read_table(spark, f"{lake}/bronze/aisles").collect()
+    assert sorted((r.aisle_id, r.aisle, r._source_file) for r in rows) == [
+        ("1", "fresh fruit", "aisles.csv"),
+        ("2", " frozen ", "aisles.csv"),
+    ]
+    _write(tmp_path, "aisles.csv", "aisle_id,aisle\n1.,fresh fruit\n")
+    with pytest.raises(DataQualityError, match="numeric_text_aisle_id"):
+        bronze.ingest_file(spark, str(tmp_path), AISLES, lake)
+    assert len(tables.read_table(spark, f"{lake}/bronze/aisles").collect()) == 2
