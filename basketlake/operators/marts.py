@@ -84,18 +84,39 @@ def lines_with_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(order_side, "order_id", "inner")
 
 
+def pair_aggregates(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
+    """Sums per (customer, product) over prior lines joined to their order rows.
+
+    Both the customer-behaviour and the reorder-features marts are built from this
+    one aggregate, so the lines are shuffled once for both. NULL customers and
+    products form their own groups; an order listed twice joins its lines twice.
+    """
+    joined = lines_with_orders(orders, prior_lines)
+    return joined.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("product_id").alias("n_products"),
+        F.sum("reordered").alias("sum_reordered"),
+        F.count("reordered").alias("n_reordered"),
+        F.sum("add_to_cart_order").alias("sum_cart"),
+        F.count("add_to_cart_order").alias("n_cart"),
+        F.max("order_number").alias("last_order_number"),
+    )
+
+
 def user_behavior(
     orders: DataFrame,
     prior_lines: DataFrame,
     *,
     weekend_codes: Sequence[int] = WEEKEND_CODES,
     run_timestamp: Column | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer: order habits over active orders, product habits over lines.
 
     Active orders are order rows (any split, repeats kept) whose ``order_id`` has at
     least one prior line. Order-level means weight each order row once, never per
-    line. A customer needs both parts; NULL ``user_id`` is absent.
+    line. A customer needs both parts; NULL ``user_id`` is absent. ``pairs`` may be a
+    materialised :func:`pair_aggregates` shared with the reorder-features mart.
     """
     line_orders = prior_lines.select("order_id").distinct()
     active = orders.join(line_orders, "order_id", "left_semi")
@@ -107,15 +128,13 @@ def user_behavior(
         F.avg("order_hour_of_day").cast("double").alias("avg_order_hour"),
         F.avg(F.when(weekend, 1.0).otherwise(0.0)).alias("weekend_order_ratio"),
     )
-    product_habits = (
-        prior_lines.select("order_id", "product_id", "reordered")
-        .join(orders.select("order_id", "user_id"), "order_id", "inner")
-        .groupBy("user_id")
-        .agg(
-            F.count("product_id").alias("total_products"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.avg("reordered").cast("double").alias("reorder_rate"),
-        )
+    pairs = pairs if pairs is not None else pair_aggregates(orders, prior_lines)
+    product_habits = pairs.groupBy("user_id").agg(
+        F.sum("n_products").cast("bigint").alias("total_products"),
+        F.count("product_id").alias("unique_products"),
+        F.try_divide(F.sum("sum_reordered"), F.sum("n_reordered"))
+        .cast("double")
+        .alias("reorder_rate"),
     )
     joined = order_habits.join(product_habits, "user_id", "inner")
     return joined.select(
@@ -136,26 +155,22 @@ def user_behavior(
 
 
 def reorder_features(
-    orders: DataFrame, prior_lines: DataFrame, *, run_timestamp: Column | None = None
+    orders: DataFrame,
+    prior_lines: DataFrame,
+    *,
+    run_timestamp: Column | None = None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """One row per observed (customer, product) pair from prior lines joined to orders."""
-    joined = lines_with_orders(orders, prior_lines)
-    grouped = joined.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("times_ordered"),
-        F.sum("reordered").cast("bigint").alias("times_reordered"),
-        F.avg("add_to_cart_order").cast("double").alias("avg_cart_position"),
-        F.max("order_number").alias("last_order_number"),
-    )
-    return grouped.select(
+    pairs = pairs if pairs is not None else pair_aggregates(orders, prior_lines)
+    return pairs.select(
         "user_id",
         "product_id",
-        "times_ordered",
-        "times_reordered",
-        "avg_cart_position",
+        F.col("n_rows").alias("times_ordered"),
+        F.col("sum_reordered").cast("bigint").alias("times_reordered"),
+        F.try_divide(F.col("sum_cart"), F.col("n_cart")).cast("double").alias("avg_cart_position"),
         "last_order_number",
-        F.try_divide(F.col("times_reordered"), F.col("times_ordered"))
-        .cast("double")
-        .alias("reorder_ratio"),
+        F.try_divide(F.col("sum_reordered"), F.col("n_rows")).cast("double").alias("reorder_ratio"),
         build_stamp(run_timestamp),
     )
 

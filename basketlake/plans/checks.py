@@ -108,7 +108,7 @@ def contract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart_contract(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    built = build_all_marts(Extracts(spark, data_dir))[mart]
+    built = build_all_marts(Extracts(spark, data_dir), share_pairs=False)[mart]
     return quality.evaluate(built, tc.GOLD_CONTRACTS[mart])
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators import conform, marts
+from basketlake.sources import tables
 from basketlake.sources.extracts import Extracts
 
 
@@ -44,13 +45,29 @@ def temporal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_from(
-    orders: DataFrame, prior_lines: DataFrame, catalog: DataFrame, run_timestamp=None
+    orders: DataFrame,
+    prior_lines: DataFrame,
+    catalog: DataFrame,
+    run_timestamp=None,
+    *,
+    share_pairs: bool = True,
 ) -> dict[str, DataFrame]:
-    """The five marts keyed by their table names, in publishing order."""
+    """The five marts keyed by their table names, in publishing order.
+
+    With ``share_pairs`` the per-(customer, product) aggregate behind the first two
+    marts is materialised once in a reliable checkpoint, so the prior lines are
+    shuffled once for both instead of once each.
+    """
+    pairs = None
+    if share_pairs:
+        tables.lake_root(orders.sparkSession)
+        pairs = marts.pair_aggregates(orders, prior_lines).checkpoint(eager=True)
     return {
-        "user_behavior": marts.user_behavior(orders, prior_lines, run_timestamp=run_timestamp),
+        "user_behavior": marts.user_behavior(
+            orders, prior_lines, run_timestamp=run_timestamp, pairs=pairs
+        ),
         "reorder_features": marts.reorder_features(
-            orders, prior_lines, run_timestamp=run_timestamp
+            orders, prior_lines, run_timestamp=run_timestamp, pairs=pairs
         ),
         "product_performance": marts.product_performance(
             prior_lines, catalog, run_timestamp=run_timestamp
@@ -60,6 +77,8 @@ def marts_from(
     }
 
 
-def build_all_marts(ex: Extracts, run_timestamp=None) -> dict[str, DataFrame]:
+def build_all_marts(ex: Extracts, run_timestamp=None, *, share_pairs: bool = True):
     """The five marts over the extracts of a data folder."""
-    return marts_from(ex.orders, ex.prior_lines, catalog_of(ex), run_timestamp)
+    return marts_from(
+        ex.orders, ex.prior_lines, catalog_of(ex), run_timestamp, share_pairs=share_pairs
+    )
