@@ -136,3 +136,8 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     total = catalog.select(F.count(F.lit(1))).scalar()
     first = catalog.orderBy(F.asc("product_id"), F.asc_nulls_first("aisle")).limit(5)
     return first.select(*conform.CATALOG_COLUMNS, total.cast("bigint").alias("total_rows"))
+
+
+def customer_gap_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular each customer's gaps between orders are (mean, spread, variation)."""
+    return analytics.customer_gap_regularity(Extracts(spark, data_dir).orders)
