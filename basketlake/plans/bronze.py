@@ -156,19 +156,37 @@ def check_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.numeric_text_violations(lines)
 
 
-def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that arrived more than 24 hours after the first file of their drop."""
-    lines = Extracts(spark, data_dir).landing_lines
-    files = lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    files = files.withColumn(
-        "drop_path", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
-    )
+def file_delays(landing_df: DataFrame) -> DataFrame:
+    """Per delivered file: its drop, arrival and hours after the drop's first arrival."""
+    files = landing_df.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    files = files.withColumn("drop_path", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1))
     first = files.groupBy("drop_path").agg(F.min("landed_at").alias("first_arrival"))
     delay = (
         F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_arrival"))
     ) / F.lit(3_600_000_000.0)
-    return (
-        files.join(first, "drop_path")
-        .select("file_path", "drop_path", "landed_at", delay.alias("delay_hours"))
-        .where(F.col("delay_hours") > 24)
+    return files.join(first, "drop_path").select(
+        "file_path", "drop_path", "landed_at", delay.alias("delay_hours")
+    )
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that arrived more than 24 hours after the first file of their drop."""
+    delays = file_delays(Extracts(spark, data_dir).landing_lines)
+    return delays.where(F.col("delay_hours") > 24)
+
+
+def delivery_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file name: files, late files and arrival delay within their drops.
+
+    The delay of a file is the hours after the first file of its drop; a file more
+    than 24 hours behind is late. Used to size the streaming watermark per source.
+    """
+    delays = file_delays(Extracts(spark, data_dir).landing_lines).withColumn(
+        "file_name", F.regexp_extract("file_path", r"([^/]*)$", 1)
+    )
+    return delays.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("delay_hours") > 24).alias("late_files"),
+        F.avg("delay_hours").alias("mean_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
     )
