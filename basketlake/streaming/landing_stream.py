@@ -191,26 +191,30 @@ def _replace_result(location: str):
     return write
 
 
-def _upsert_result(location: str, keys: list[str], schema: T.StructType):
-    """foreachBatch sink merging updated keys into a stored table (new version)."""
+def _append_updates(location: str):
+    """foreachBatch sink appending the keys a batch updated, once per batch id.
+
+    Update-mode aggregations emit the new state of every key a batch touched. Each
+    batch is stored as its own committed part tagged with the batch id (a replayed
+    batch finds its part and adds nothing); readers keep the newest row per key. A
+    batch therefore costs what it changed, not the size of the result table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch is used twice below; persisting it runs the stateful plan once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if tables.current_version_path(spark, location) is None:
-                current = spark.createDataFrame([], schema)
-            else:
-                current = tables.read_table(spark, location)
-            kept = current.join(batch.select(*keys), keys, "left_anti")
-            tables.write_table(kept.unionByName(batch.select(*schema.fieldNames())), location)
-        finally:
-            batch.unpersist()
+        tables.commit_batch_once(batch.withColumn("_batch", F.lit(batch_id)), location, batch_id + 1)
 
     return write
 
 
+def latest_rows(spark: SparkSession, location: str, keys: list[str], schema: T.StructType):
+    """Newest stored row per key of an append-updates table (NULL keys are one group)."""
+    stored = schema.add(T.StructField("_batch", T.LongType()))
+    parts = tables.read_batches(spark, location, stored)
+    values = [c for c in schema.fieldNames() if c not in keys and c != "_batch"]
+    newest = parts.groupBy(*keys).agg(F.max(F.struct("_batch", *values)).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -270,7 +274,7 @@ def start_orders_latest(spark: SparkSession, layout: Layout) -> StreamingQuery:
     )
     return (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_upsert_result(layout.result("orders_latest"), ["order_id"], LATEST_ORDER_SCHEMA))
+        .foreachBatch(_append_updates(layout.result("orders_latest")))
         .option("checkpointLocation", layout.checkpoint("orders_latest"))
         .trigger(availableNow=True)
         .start()
@@ -307,45 +311,20 @@ def start_product_line_counts(spark: SparkSession, layout: Layout) -> list[Strea
         .groupBy("product_id", "source_set")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    keys = ["product_id", "source_set"]
     return [
         line_counts.writeStream.outputMode("update")
-        .foreachBatch(_upsert_null_safe(layout.result("product_lines"), keys, PRODUCT_LINES_SCHEMA))
+        .foreachBatch(_append_updates(layout.result("product_lines")))
         .option("checkpointLocation", layout.checkpoint("product_lines"))
         .trigger(availableNow=True)
         .start(),
         order_counts.writeStream.outputMode("update")
-        .foreachBatch(_upsert_null_safe(layout.result("product_orders"), keys, PRODUCT_ORDERS_SCHEMA))
+        .foreachBatch(_append_updates(layout.result("product_orders")))
         .option("checkpointLocation", layout.checkpoint("product_orders"))
         .trigger(availableNow=True)
         .start(),
     ]
 
 
-def _upsert_null_safe(location: str, keys: list[str], schema: T.StructType):
-    """Upsert sink whose keys may be NULL (NULL matches NULL)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if tables.current_version_path(spark, location) is None:
-                current = spark.createDataFrame([], schema)
-            else:
-                current = tables.read_table(spark, location)
-            updated = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(updated[f"_u_{k}"])
-                cond = c if cond is None else cond & c
-            kept = current.join(updated, cond, "left_anti")
-            tables.write_table(kept.unionByName(batch.select(*schema.fieldNames())), location)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 DAILY_SCHEMA = T.StructType(
     [T.StructField("event_day", T.DateType()), T.StructField("orders", T.LongType())]
 )
@@ -374,7 +353,7 @@ def start_daily_order_counts(spark: SparkSession, layout: Layout) -> StreamingQu
     )
     return (
         daily.writeStream.outputMode("update")
-        .foreachBatch(_upsert_result(layout.result("daily_orders"), ["event_day"], DAILY_SCHEMA))
+        .foreachBatch(_append_updates(layout.result("daily_orders")))
         .option("checkpointLocation", layout.checkpoint("daily_orders"))
         .trigger(availableNow=True)
         .start()
@@ -411,8 +390,25 @@ def run_all(spark: SparkSession, incoming: str, layout: Layout) -> None:
         _run(query)
 
 
-def result(spark: SparkSession, layout: Layout, name: str, schema: T.StructType) -> DataFrame:
+# Result tables kept as appended updates, with their keys.
+UPDATE_KEYS = {
+    "orders_latest": ["order_id"],
+    "product_lines": ["product_id", "source_set"],
+    "product_orders": ["product_id", "source_set"],
+    "daily_orders": ["event_day"],
+}
+
+
+def result(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
     """Current content of a streaming result table (empty before the first batch)."""
+    if name in UPDATE_KEYS:
+        return latest_rows(spark, layout.result(name), UPDATE_KEYS[name], _struct(spark, schema))
     if tables.current_version_path(spark, layout.result(name)) is None:
         return spark.createDataFrame([], schema)
     return tables.read_table(spark, layout.result(name))
+
+
+def _struct(spark: SparkSession, schema) -> T.StructType:
+    if isinstance(schema, T.StructType):
+        return T.StructType(list(schema.fields))
+    return spark.createDataFrame([], schema).schema
