@@ -18,7 +18,7 @@ from basketlake.operators import table_contracts as tc
 from basketlake.plans.bronze import land_bronze
 from basketlake.plans.gold import build_all_marts, marts_from
 from basketlake.sources import tables
-from basketlake.sources.contracts import ORDERS, PRIOR_LINES, TRAIN_LINES
+from basketlake.sources.contracts import ORDERS, PRIOR_LINES, SOURCE_CONTRACTS, TRAIN_LINES
 from basketlake.sources.extracts import Extracts
 
 REPORT_SCHEMA = "table_name string, rule string, violations bigint"
@@ -185,16 +185,25 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, then silver, then gold; nothing past the first failing layer is published.
 
-    Bronze lands every delivered file (rejected files land nothing, which does not
-    fail the layer). Silver takes the order and line extracts plus the rows newly
+    One row per table and layer: ``failed_rules`` counts broken rules (for bronze,
+    files rejected by their source contract) and ``published`` says whether the table
+    was published. Bronze lands every accepted file (rejected files land nothing,
+    which does not fail the layer). Silver takes the order and line extracts plus the rows newly
     landed in bronze, conformed with lenient casts; gold is built from the published
     silver tables only when every silver rule and relationship passed.
     """
     lake = tables.new_run_folder(spark, "lakehouse")
     ex = Extracts(spark, data_dir)
     status = land_bronze(spark, ex.landing_lines, lake)
-    rejected = status.where(F.col("status") != "loaded").count()
-    rows = [("bronze", "files", int(rejected), True)]
+    rejected = {
+        r.table_name: int(r.rejected)
+        for r in status.groupBy("table_name")
+        .agg(F.count_if(F.col("status") != "loaded").alias("rejected"))
+        .collect()
+    }
+    # Bronze rows: files of each table rejected by their source contract; accepted
+    # files are landed either way, so bronze itself is always published.
+    rows = [("bronze", c.table_name, rejected.get(c.table_name, 0), True) for c in SOURCE_CONTRACTS]
 
     def landed(contract):
         bronze = tables.read_table(spark, f"{lake}/bronze/{contract.table_name}")
