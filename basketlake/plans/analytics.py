@@ -141,3 +141,9 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_gap_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regular each customer's gaps between orders are (mean, spread, variation)."""
     return analytics.customer_gap_regularity(Extracts(spark, data_dir).orders)
+
+
+def aisle_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and aisle: share of the customer's lines and lift over all customers."""
+    ex = Extracts(spark, data_dir)
+    return analytics.aisle_affinity(ex.orders, ex.prior_lines, ex.products)
