@@ -11,6 +11,7 @@ ORDER_SCHEMA = (
     "order_id long, user_id long, eval_set string, order_number int, order_dow int, "
     "order_hour_of_day int, days_since_prior_order double"
 )
+# A made-up valid order row; each case below breaks exactly one rule.
 VALID_ORDER = (1, 10, "prior", 2, 3, 10, 7.0)
 ORDER_CASES = {
     "required": {"user_id": None},
