@@ -26,7 +26,6 @@ from basketlake.sources.contracts import SOURCE_CONTRACTS, SourceContract
 
 LOADED = "loaded"
 REJECTED = "rejected"
-STATUS_SCHEMA = "file_path string, table_name string, status string, data_rows bigint"
 
 
 def _by_file_name(file_name: Column, pick) -> Column:
@@ -193,13 +192,3 @@ def numeric_text_violations(lines: DataFrame) -> DataFrame:
     cells = _by_file_name(F.col("file_name"), lambda c: dict(per_column)[c.file_name])
     exploded = data.select("file_path", "line_number", F.inline(cells))
     return exploded.where(F.col("value").isNotNull() & ~is_numeric_text("value"))
-
-
-def contract_header_ok(lines: DataFrame) -> DataFrame:
-    """First line of each file against its contract header, exact and case-sensitive."""
-    return lines.where(F.col("line_number") == 1).select(
-        "file_path",
-        F.coalesce(F.col("text") == expected_header(F.col("file_name")), F.lit(False)).alias(
-            "header_ok"
-        ),
-    )
