@@ -115,27 +115,30 @@ def delivery_stream(spark: SparkSession, incoming: str, files_per_trigger: int =
 
 
 def ingest_batch(layout: Layout, batch: DataFrame, batch_id: int) -> None:
-    """Land one micro-batch of delivered files: bronze rows, statuses, landed rows."""
+    """Land one micro-batch of delivered files: bronze rows, statuses, landed rows.
+
+    The bronze tables and the two landed zones are independent, so they are written
+    as concurrent jobs; the status table is written last, so a batch with status rows
+    is complete.
+    """
     number = batch_id + 1
     lines = landing.delivered_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         verdicts = landing.file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
         stamp = F.current_timestamp()
+        writes = {}
         for contract in SOURCE_CONTRACTS:
-            rows = landing.accepted_rows(lines, verdicts, contract)
-            tables.commit_batch_once(
-                landing.with_lineage(rows, contract, stamp),
-                layout.bronze(contract.table_name),
-                number,
+            rows = landing.with_lineage(
+                landing.accepted_rows(lines, verdicts, contract), contract, stamp
+            )
+            location = layout.bronze(contract.table_name)
+            writes[contract.table_name] = (
+                lambda r=rows, loc=location: tables.commit_batch_once(r, loc, number)
             )
         orders = conform.typed_orders(
             landing.accepted_rows(lines, verdicts, ORDERS),
             keep=("file_path", "line_number", "landed_at"),
         )
-        if not orders.isEmpty():
-            tables.publish_folder_once(
-                orders.coalesce(1), f"{layout.landed_orders}/batch={number}"
-            )
         order_lines = None
         for contract, split in ((PRIOR_LINES, "prior"), (TRAIN_LINES, "train")):
             typed = conform.tag_split(
@@ -145,14 +148,17 @@ def ingest_batch(layout: Layout, batch: DataFrame, batch_id: int) -> None:
                 split,
             )
             order_lines = typed if order_lines is None else order_lines.unionByName(typed)
-        if not order_lines.isEmpty():
-            tables.publish_folder_once(
-                order_lines.coalesce(1), f"{layout.landed_lines}/batch={number}"
-            )
+
+        def hand_on(rows: DataFrame, zone: str):
+            if not rows.isEmpty():
+                tables.publish_folder_once(rows.coalesce(1), f"{zone}/batch={number}")
+
+        writes["landed_orders"] = lambda: hand_on(orders, layout.landed_orders)
+        writes["landed_lines"] = lambda: hand_on(order_lines, layout.landed_lines)
+        tables.run_concurrently(writes)
         status = landing.file_status(verdicts).join(
             verdicts.select("file_path", "landed_at"), "file_path"
         )
-        # The status table is written last: a batch with a status row is complete.
         tables.commit_batch_once(status, layout.status, number)
         verdicts.unpersist()
     finally:
@@ -378,9 +384,15 @@ def late_order_files(spark: SparkSession, layout: Layout) -> DataFrame:
     return late.groupBy("event_day").agg(F.count(F.lit(1)).alias("late_files"))
 
 
-def run_all(spark: SparkSession, incoming: str, layout: Layout) -> None:
-    """Run the ingest query, then every aggregation, each until caught up."""
-    _run(start_ingest(spark, incoming, layout))
+def run_all(
+    spark: SparkSession, incoming: str, layout: Layout, files_per_trigger: int = 1
+) -> None:
+    """Run the ingest query, then every aggregation, each until caught up.
+
+    One delivered file per trigger makes the daily watermark advance file by file;
+    more files per trigger raise throughput and make lateness batch-granular.
+    """
+    _run(start_ingest(spark, incoming, layout, files_per_trigger))
     for query in (
         start_temporal_volume(spark, layout),
         start_orders_latest(spark, layout),
