@@ -74,8 +74,9 @@ def assert_same(df, con, sql, drop=("_ingestion_timestamp",)):
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     left, right = normalised_rows(s_rows), normalised_rows(d_rows)
     if left != right:
-        missing = [r for r in right if r not in set(left)][:5]
-        extra = [r for r in left if r not in set(right)][:5]
+        left_set, right_set = set(left), set(right)
+        missing = [r for r in right if r not in left_set][:5]
+        extra = [r for r in left if r not in right_set][:5]
         raise AssertionError(
             f"{len(left)} spark rows vs {len(right)} duckdb rows; "
             f"only in duckdb: {missing}; only in spark: {extra}"
