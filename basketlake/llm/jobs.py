@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from basketlake.llm import (
     decontamination,
+    language_model,
+    lines,
     mixing,
+    page_text,
     quality,
+    repeats,
     similarity,
     token_counts,
     token_files,
@@ -75,3 +79,24 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1,024."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without 50-byte strings of earlier documents."""
+    found = repeats.without_repeats(_table(spark, data_dir, "documents"), texts=False)
+    return found.drop("kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a model trained on all of them."""
+    return language_model.likelihoods(_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.page_texts(_table(spark, data_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line with at most one word changed."""
+    return lines.repeated_lines(_table(spark, data_dir, "documents"))
