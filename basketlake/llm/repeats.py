@@ -7,7 +7,9 @@ only leave, and the others are sorted again by their names at the full 50 bytes.
 
 Not every position has to be sorted at 16 bytes. Among the 16-byte strings inside a 50-byte
 one, that with the smallest name stands for it; equal 50-byte strings have the same one.
-Neighbouring positions mostly share it, so runs of them travel as one row.
+Neighbouring positions mostly share it, so runs of them travel as one row. A run that an
+earlier document holds as a whole is settled at once; only runs that others may hold in
+part are sorted at 50 bytes.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.llm.words import mix, text_bytes, text_slices
+from basketlake.llm.words import mix, stretch_hashes, text_bytes, text_slices
 
 LENGTH = 50
 FIRST = 16
 SLICE = 1 << 20
 
 _U = np.uint64
+_SHORT = _U(16)
 
 
 def _joined(names: np.ndarray, offset: int) -> np.ndarray:
@@ -72,11 +75,23 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return lowest[start], row[start], start, end
 
 
+def _contents(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """48-bit names of all the text under each run."""
+    return (stretch_hashes(data, start, end + LENGTH - 1) >> _SHORT).view(np.int64)
+
+
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, limit=SLICE):
-        names, row, _, _ = _runs(*text_bytes(batch.column("text")))
-        docs = batch.column("doc_id").to_numpy()[row]
-        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs)], names=["name", "doc_id"])
+        data, bounds = text_bytes(batch.column("text"))
+        names, row, start, end = _runs(data, bounds)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array((names >> _SHORT).view(np.int64)),
+                pa.array(_contents(data, start, end)),
+                pa.array(batch.column("doc_id").to_numpy()[row]),
+            ],
+            names=["name", "content", "doc_id"],
+        )
 
 
 def _gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,33 +103,45 @@ def _gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
 
 
 def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of the runs whose lowest name also occurs in another document."""
+    """Spans of runs that are known to repeat, and the text of runs that may repeat in part."""
     for batch in text_slices(batches, limit=SLICE):
         data, bounds = text_bytes(batch.column("text"))
         names, row, start, end = _runs(data, bounds)
-        keep = np.zeros(len(names), dtype=bool)
+        contents = _contents(data, start, end)
+        whole, part = np.zeros(len(names), dtype=bool), np.zeros(len(names), dtype=bool)
         cuts = np.searchsorted(row, np.arange(len(bounds)))
-        for i, shared in enumerate(batch.column("names")):
-            found = np.asarray(shared.values).view(_U)
-            keep[cuts[i] : cuts[i + 1]] = np.isin(names[cuts[i] : cuts[i + 1]], found)
-        names, row, start, end = names[keep], row[keep], start[keep], end[keep]
-        pieces, offsets = _gather(data, start, end + LENGTH - 1)
+        for i, marks in enumerate(batch.column("marks")):
+            own = slice(cuts[i], cuts[i + 1])
+            known = np.asarray(marks.values)
+            whole[own] = np.isin(contents[own], known[known >= 0])
+            part[own] = np.isin(contents[own], ~known[known < 0])
+        docs = batch.column("doc_id").to_numpy()
+
+        first = whole.copy()
+        first[1:] &= ~whole[:-1] | (row[1:] != row[:-1]) | (start[1:] != end[:-1])
+        begin = np.flatnonzero(first)
+        covered = np.flatnonzero(whole)
+        last = covered[np.append(np.searchsorted(covered, begin[1:]), len(covered)) - 1] if len(begin) else begin
+        pieces, offsets = _gather(data, start[part], end[part] + LENGTH - 1)
+        offsets = np.concatenate([np.zeros(len(begin), np.int64), offsets]).astype(np.int32)
         texts = pa.Array.from_buffers(
-            pa.binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(pieces)]
+            pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(pieces)]
         )
+        rows = np.concatenate([row[begin], row[part]])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(names.view(np.int64)),
-                pa.array(batch.column("doc_id").to_numpy()[row]),
-                pa.array(start - bounds[row]),
+                pa.array(np.concatenate([mix(docs[row[begin]].view(_U)), names[part]]).view(np.int64)),
+                pa.array(docs[rows]),
+                pa.array(np.concatenate([start[begin], start[part]]) - bounds[rows]),
+                pa.array(np.concatenate([end[last] + LENGTH - 1 - bounds[row[begin]], np.zeros(part.sum(), np.int64)])),
                 texts,
             ],
-            names=["name", "doc_id", "start", "text"],
+            names=["name", "doc_id", "start", "end", "text"],
         )
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans covered by strings that an earlier document holds.
+    """Spans covered by strings that an earlier document holds; known spans pass through.
 
     Rows come sorted by name and document. Of a name that continues in the next batch,
     only its distinct strings are held.
@@ -145,12 +172,14 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         first[1:] = (np.diff(at) != 1) | (np.diff(row) != 0)
         begin = np.flatnonzero(first)
         stop = np.append(begin[1:], len(at)) - 1 if len(at) else begin
-        offset = batch.column("start").to_numpy()[row[begin]] - bounds[row[begin]]
+        starts, ends = batch.column("start").to_numpy(), batch.column("end").to_numpy()
+        offset = starts[row[begin]] - bounds[row[begin]]
+        known = ends > 0
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(docs[row[begin]]),
-                pa.array(at[begin] + offset),
-                pa.array(at[stop] + LENGTH + offset),
+                pa.array(np.concatenate([docs[row[begin]], docs[known]])),
+                pa.array(np.concatenate([at[begin] + offset, starts[known]])),
+                pa.array(np.concatenate([at[stop] + LENGTH + offset, ends[known]])),
             ],
             names=["doc_id", "start", "end"],
         )
@@ -209,29 +238,39 @@ def without_repeats(documents: DataFrame, *, texts: bool = True) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     named = rows.where("doc_id is not null")
-    same_name = Window.partitionBy("name")
-    shared = (
-        named.mapInArrow(_positions, "name bigint, doc_id bigint")
+    same_name, same_run = Window.partitionBy("name"), Window.partitionBy("name", "content")
+    # A mark is the content's name where an earlier document holds the whole run, and its
+    # complement where other documents may hold parts of it.
+    marks = (
+        named.mapInArrow(_positions, "name bigint, content bigint, doc_id bigint")
+        .repartition("name")
+        .withColumn("origin", F.min("doc_id").over(same_run))
         .withColumn("first", F.min("doc_id").over(same_name))
         .withColumn("last", F.max("doc_id").over(same_name))
-        .where("first < last")
+        .withColumn("mixed", F.min("content").over(same_name) < F.max("content").over(same_name))
+        .where("origin < doc_id or (mixed and first < last)")
         .groupBy("doc_id")
-        .agg(F.collect_set("name").alias("names"))
+        .agg(
+            F.collect_set(
+                F.when(F.col("origin") < F.col("doc_id"), F.col("content")).otherwise(
+                    F.bitwise_not("content")
+                )
+            ).alias("marks")
+        )
     )
     spans = (
-        named.join(shared.hint("shuffle_hash"), "doc_id")
-        .mapInArrow(_shared_runs, "name bigint, doc_id bigint, start bigint, text binary")
+        named.join(marks.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "text", "marks")
+        .mapInArrow(_shared_runs, "name bigint, doc_id bigint, start bigint, end bigint, text binary")
         .repartition("name")
         .sortWithinPartitions("name", "doc_id")
         .mapInArrow(_repeated_spans, "doc_id bigint, start bigint, end bigint")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return (
-        rows.join(spans.hint("shuffle_hash"), "doc_id", "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(
-            _cut(texts),
-            "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary",
-        )
+    schema = (
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     )
+    cut = named.join(spans.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "spans")
+    whole = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast(cut.schema["spans"].dataType))
+    return cut.unionByName(whole).mapInArrow(_cut(texts), schema)

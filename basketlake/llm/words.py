@@ -80,6 +80,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start up to its end."""
+    power, inverse = _power_tables(len(data))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
 def word_hashes(
     texts: pa.Array, lower: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,11 +107,7 @@ def word_hashes(
     finishes[:-1] &= ~inside[1:] | cut[1:n]
     start = np.flatnonzero(begins)
     end = np.flatnonzero(finishes) + 1
-    power, inverse = _power_tables(n)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * power[:n], out=total[1:])
-    hashes = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return hashes, end - start, np.searchsorted(start, bounds)
+    return stretch_hashes(data, start, end), end - start, np.searchsorted(start, bounds)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
