@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from basketlake.llm.words import mix, stretch_hashes, text_bytes, text_slices
 
@@ -234,11 +235,20 @@ def without_repeats(documents: DataFrame, *, texts: bool = True) -> DataFrame:
     only, and each loses what any of them loses if their texts are equal; rows with one
     doc_id and different texts are not supported. An empty table gives an empty result.
     """
+    # A plain column keeps both uses of the texts by doc_id equal, so they are shuffled once.
+    doc_id = F.col("doc_id")
+    if documents.schema["doc_id"].dataType != LongType():
+        doc_id = doc_id.cast("bigint")
     rows = documents.select(
-        F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+        doc_id, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     named = rows.where("doc_id is not null")
-    same_name, same_run = Window.partitionBy("name"), Window.partitionBy("name", "content")
+    same_run = Window.partitionBy("name", "content")
+    same_name = (
+        Window.partitionBy("name")
+        .orderBy("content")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     # A mark is the content's name where an earlier document holds the whole run, and its
     # complement where other documents may hold parts of it.
     marks = (
