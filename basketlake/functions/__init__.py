@@ -2,7 +2,7 @@
 
 from basketlake.functions.columns import (
     NUMERIC_TEXT_PATTERN,
-    csv_fields,
+    csv_record,
     is_blank,
     is_numeric_text,
     lenient_double,
@@ -15,7 +15,7 @@ from basketlake.functions.columns import (
 
 __all__ = [
     "NUMERIC_TEXT_PATTERN",
-    "csv_fields",
+    "csv_record",
     "is_blank",
     "is_numeric_text",
     "lenient_double",

@@ -10,14 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain non-negative decimal number: digits, optionally a dot and more digits.
-NUMERIC_TEXT_PATTERN = r"^\d+(\.\d+)?$"
+NUMERIC_TEXT_PATTERN = r"^\d+(\.\d+)?\z"
 
 # Integer part of decimal text, with an optional sign: "3.9" -> "3", "007" -> "007".
-_INTEGER_PART_PATTERN = r"^([+-]?\d+)(\.\d*)?$"
+_INTEGER_PART_PATTERN = r"^([+-]?\d+)(\.\d*)?\z"
 
-# Splits on commas that are followed by an even number of double quotes, i.e. commas
-# that sit outside a quoted field.
-_CSV_SEPARATOR_PATTERN = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Options of Spark's CSV parser for single delivered lines.
+_LINE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
+    "quote": '"',
+    "escape": '"',
+    "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE",
+}
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +60,7 @@ def is_numeric_text(text: Column | str) -> Column:
 
 def strip_line_end(line: Column | str) -> Column:
     """Drop one trailing carriage return from a text line."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def strip_byte_order_mark(line: Column | str) -> Column:
@@ -68,18 +73,21 @@ def is_blank(line: Column | str) -> Column:
     return _col(line).rlike(r"^\s*$")
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Split one CSV line into its unquoted field values (``array<string>``).
+def csv_record(line: Column | str, width: int) -> Column:
+    """Parse one CSV line into ``struct<fields array<string>, complete boolean>``.
 
     Comma separated, ``"`` quoting, ``""`` inside quotes is one quote character. An
     empty field, quoted or not, becomes NULL. Text outside quotes is kept as written.
+    ``fields`` always has ``width`` entries; ``complete`` is false for lines with fewer or
+    more fields.
     """
-    raw = F.split(_col(line), _CSV_SEPARATOR_PATTERN, -1)
+    names = [f"_{i}" for i in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
+    parsed = F.from_csv(_col(line), schema, _LINE_OPTIONS)
 
-    def unquote(field: Column) -> Column:
-        quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
-        inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-        value = F.when(quoted, inner).otherwise(field)
-        return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    def record(row: Column) -> Column:
+        fields = F.array(*[F.nullif(row[name], F.lit("")) for name in names])
+        return F.struct(fields.alias("fields"), row["_malformed"].isNull().alias("complete"))
 
-    return F.transform(raw, unquote)
+    # The lambda binds the parsed row, so each line is parsed once.
+    return F.get(F.transform(F.array(parsed), record), F.lit(0))

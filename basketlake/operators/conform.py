@@ -99,31 +99,24 @@ def order_lines_union(prior_lines: DataFrame, train_lines: DataFrame) -> DataFra
     return tag_split(prior_lines, PRIOR_SPLIT).unionByName(tag_split(train_lines, TRAIN_SPLIT))
 
 
-def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
-    """Products with their aisle and department names looked up (left joins).
+def with_name(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add column ``name`` of ``lookup`` to every row by ``key``.
 
-    Every product row appears; a key listed twice in a lookup yields one row per match
-    and an unmatched or NULL key leaves the name NULL. The lookups have a fixed, small
-    size (134 aisles, 21 departments), so they are broadcast and the product side is
-    never shuffled. Lineage columns of the product side are carried through.
+    A key listed twice gives one row for each match; an unknown or NULL key gives NULL.
     """
-    aisle_lookup = aisles.select(
-        F.col("aisle_id").cast("bigint").alias("aisle_id"), F.col("aisle")
-    )
-    department_lookup = departments.select(
-        F.col("department_id").cast("int").alias("department_id"), F.col("department")
-    )
-    base = products.select(
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("product_name"),
-        F.col("aisle_id").cast("bigint").alias("aisle_id"),
-        F.col("department_id").cast("int").alias("department_id"),
-        *_lineage(products),
-    )
-    joined = base.join(F.broadcast(aisle_lookup), "aisle_id", "left").join(
-        F.broadcast(department_lookup), "department_id", "left"
-    )
-    return joined.select(*CATALOG_COLUMNS, *_lineage(products))
+    names = lookup.select(F.col(key).alias("_lookup_key"), name)
+    return rows.join(names, rows[key] == names["_lookup_key"], "left").drop("_lookup_key")
+
+
+def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """The product dimension: every product with its aisle and department names."""
+    named = typed_products(products)
+    for lookup, key, name in (
+        (aisles, "aisle_id", "aisle"),
+        (departments, "department_id", "department"),
+    ):
+        named = with_name(named, lookup, key, name)
+    return named.select(*CATALOG_COLUMNS, *_lineage(named))
 
 
 def split_counts(order_lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions import (
-    csv_fields,
+    csv_record,
     is_blank,
     is_numeric_text,
     strip_byte_order_mark,
@@ -69,8 +69,9 @@ def table_name_of(file_name: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(file_name, r"\.csv$", ""), "__", "_")
 
 
-def _width(file_name: Column) -> Column:
-    return _by_file_name(file_name, lambda c: F.lit(len(c.columns)))
+def _record(file_name: Column) -> Column:
+    """The parsed line, as wide as the contract of its file."""
+    return _by_file_name(file_name, lambda c: csv_record("text", len(c.columns)))
 
 
 def _numeric_fields_ok(file_name: Column, fields: Column) -> Column:
@@ -93,10 +94,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
     Adds ``fields array<string>``, ``width_ok`` (field count equals the contract's)
     and ``numeric_ok`` (numeric columns hold plain decimal text).
     """
-    fields = csv_fields("text")
-    data = lines.where((F.col("line_number") > 1) & ~F.col("blank")).withColumn("fields", fields)
-    return data.withColumn(
-        "width_ok", F.coalesce(F.size("fields") == _width(F.col("file_name")), F.lit(False))
+    data = lines.where((F.col("line_number") > 1) & ~F.col("blank"))
+    parsed = data.withColumn("record", _record(F.col("file_name")))
+    return parsed.select(
+        *data.columns,
+        F.col("record.fields").alias("fields"),
+        F.coalesce("record.complete", F.lit(False)).alias("width_ok"),
     ).withColumn(
         "numeric_ok",
         F.coalesce(_numeric_fields_ok(F.col("file_name"), F.col("fields")), F.lit(False)),
@@ -178,9 +181,7 @@ def numeric_text_violations(lines: DataFrame) -> DataFrame:
     Columns are named by contract position (not by the delivered header); fields
     beyond the contract's width are ignored. Every file is inspected, accepted or not.
     """
-    data = lines.where((F.col("line_number") > 1) & ~F.col("blank")).withColumn(
-        "fields", csv_fields("text")
-    )
+    data = data_lines(lines)
     per_column = []
     for contract in SOURCE_CONTRACTS:
         named = [

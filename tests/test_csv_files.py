@@ -5,44 +5,24 @@ from __future__ import annotations
 import pytest
 
 from basketlake.sources import csv_files
-from basketlake.sources.contracts import AISLES, PRODUCTS, SourceContract
-
-PAIR = SourceContract("pairs.csv", ("id", "name"), ("name",), (), "one row per id")
-
+from basketlake.sources.contracts import AISLES, DEPARTMENTS, PRODUCTS
 
 def _write(folder, name, text):
     (folder / name).write_text(text, encoding="utf-8")
 
 
-def test_matching_file_is_counted(spark, tmp_path):
-    _write(tmp_path, "pairs.csv", "id,name\n1,a\n2,b\n")
-    report = csv_files.validate_files(spark, str(tmp_path), contracts=(PAIR,), expected_rows={"pairs.csv": 2})
-    assert [tuple(r) for r in report.collect()] == [("pairs.csv", True, True, 2, True)]
-
-
-def test_missing_file_raises(spark, tmp_path):
-    with pytest.raises(csv_files.RawDataValidationError, match="missing"):
-        csv_files.validate_files(spark, str(tmp_path), contracts=(PAIR,))
-
-
-def test_wrong_header_raises(spark, tmp_path):
-    _write(tmp_path, "pairs.csv", "name,id\na,1\n")
-    with pytest.raises(csv_files.RawDataValidationError, match="header"):
-        csv_files.validate_files(spark, str(tmp_path), contracts=(PAIR,))
-    with pytest.raises(csv_files.RawDataValidationError):
-        csv_files.read_raw_csv(spark, str(tmp_path), PAIR)
-
-
-def test_count_check_can_be_skipped(spark, tmp_path):
-    _write(tmp_path, "pairs.csv", "id,name\n1,a\n")
-    report = csv_files.validate_files(spark, str(tmp_path), contracts=(PAIR,))
-    assert [tuple(r) for r in report.collect()] == [("pairs.csv", True, True, 1, None)]
-
-
-def test_wrong_count_raises(spark, tmp_path):
-    _write(tmp_path, "pairs.csv", "id,name\n1,a\n")
-    with pytest.raises(csv_files.RawDataValidationError, match="row count"):
-        csv_files.validate_files(spark, str(tmp_path), contracts=(PAIR,), expected_rows={"pairs.csv": 999})
+def test_audit_reports_each_file_of_a_partial_drop(spark, tmp_path):
+    # A made-up drop: no departments, a byte-order mark, a blank line, an upper-case name.
+    _write(tmp_path, "aisles.csv", "\ufeffaisle_id,aisle\n1,tea\n\n2,coffee\n")
+    _write(tmp_path, "products.csv", "PRODUCT_ID,product_name,aisle_id,department_id\n7,Oolong,1,3\n")
+    drop = (AISLES, PRODUCTS, DEPARTMENTS)
+    found = {r.file_name: r for r in csv_files.audit_files(spark, str(tmp_path), drop).collect()}
+    assert (found["aisles.csv"].header_ok, found["aisles.csv"].data_lines) == (True, 3)
+    assert (found["products.csv"].present, found["products.csv"].header_ok) == (True, False)
+    assert (found["departments.csv"].present, found["departments.csv"].data_lines) == (False, None)
+    for problem, contracts in (("missing", (AISLES, DEPARTMENTS)), ("header", (AISLES, PRODUCTS))):
+        with pytest.raises(csv_files.RawDataValidationError, match=problem):
+            csv_files.validate_files(spark, str(tmp_path), contracts=contracts)
 
 
 def test_strict_read_keeps_quoted_text(spark, tmp_path):

@@ -9,7 +9,7 @@ import re
 import pandas as pd
 import pytest
 
-from basketlake.functions import csv_fields
+from basketlake.functions import csv_record
 from basketlake.plans import bronze
 from basketlake.sources.contracts import SOURCE_CONTRACTS
 
@@ -97,15 +97,29 @@ def test_strict_product_scan_matches_brute_force(spark, request, folder):
     assert got == expected
 
 
-def test_csv_fields_edge_cases(spark):
+def test_csv_record_edge_cases(spark):
     # Made-up product lines exercising quoting rules.
+    quotes = '""' * 20_000
     cases = {
-        '1,"Tray 9"" x 13"", Foil",3,4': ["1", 'Tray 9" x 13", Foil', "3", "4"],
-        "1,,3,": ["1", None, "3", None],
-        '1,"",3,4': ["1", None, "3", "4"],
-        "1,Crème brûlée 抹茶,3,4": ["1", "Crème brûlée 抹茶", "3", "4"],
-        "  7 ,x": ["  7 ", "x"],
+        '1,"Tray 9"" x 13"", Foil",3,4': (["1", 'Tray 9" x 13", Foil', "3", "4"], True),
+        "1,,3,": (["1", None, "3", None], True),
+        '1,"",3,4': (["1", None, "3", "4"], True),
+        "1,Crème brûlée 抹茶,3,4": (["1", "Crème brûlée 抹茶", "3", "4"], True),
+        "  7 ,x,y , z": (["  7 ", "x", "y ", " z"], True),
+        '1,5" pan,3,4': (["1", '5" pan', "3", "4"], True),
+        f'1,"{quotes}",3,4': (["1", '"' * 20_000, "3", "4"], True),
+        "1,x,3": (["1", "x", "3", None], False),
+        "1,x,3,4,5": (["1", "x", "3", "4"], False),
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")
-    got = {r.line: r.f for r in df.select("line", csv_fields("line").alias("f")).collect()}
-    assert got == cases
+    rows = df.select("line", csv_record("line", 4).alias("r")).collect()
+    assert {r.line: (r.r.fields, r.r.complete) for r in rows} == cases
+
+
+def test_patterns_cover_the_whole_text(spark):
+    from basketlake.functions import is_numeric_text, strip_line_end
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("12\u2028",), ("12\r\r",)], "t string")
+    rows = df.select(is_numeric_text("t"), strip_line_end("t")).collect()
+    assert [r[0] for r in rows] == [True, False, False, False]
+    assert rows[3][1] == "12\r"
