@@ -96,28 +96,29 @@ class WindowModel:
         out = np.empty(len(words))
         out[order] = np.log(by_class[rows, group] + 1e-30) + np.log(within[rows, member] + 1e-30)
         if learn:
+            scale = len(words) ** 0.5
             by_class[rows, group] -= 1
             within[rows, member] -= 1
             back = by_class @ self.classes.T
-            self._step(self.classes, self.seen_classes, hidden.T @ by_class / len(words))
+            self._step(self.classes, self.seen_classes, hidden.T @ by_class / scale)
             for c, span in spans:
                 back[span] += within[span] @ self.members[c].T
-                slope = hidden[span].T @ within[span] / len(words)
+                slope = hidden[span].T @ within[span] / scale
                 self._step(self.members[c], self.seen_members[c], slope)
-            back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2) / len(words)
+            back = back[:, :SIZE] * (1 - hidden[:, :SIZE] ** 2) / scale
             for place in range(len(CONTEXT)):
                 by_word = np.argsort(around[place], kind="stable")
                 names, starts = np.unique(around[place][by_word], return_index=True)
                 slope = np.add.reduceat(back[by_word], starts)
                 table, seen = self.vectors[place], self.seen_vectors[place]
-                seen[names] += (slope * BATCH**0.5) ** 2
-                table[names] -= RATE * slope * BATCH**0.5 / np.sqrt(seen[names])
+                seen[names] += slope**2
+                table[names] -= RATE * slope / np.sqrt(seen[names])
         return out
 
     @staticmethod
     def _step(weights: np.ndarray, seen: np.ndarray, slope: np.ndarray) -> None:
-        seen += (slope * BATCH**0.5) ** 2
-        weights -= RATE * slope * BATCH**0.5 / np.sqrt(seen)
+        seen += slope**2
+        weights -= RATE * slope / np.sqrt(seen)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -147,7 +148,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _train(shared) -> Callable:
+def _train(shared, size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
         model, count = WindowModel(weights), 0
@@ -155,8 +156,8 @@ def _train(shared) -> Callable:
             hashes, lengths, first = word_hashes(batch.column("text"))
             numbers = vocabulary.numbers(hashes, lengths)
             around = windows(numbers, first)
-            for start in range(0, len(numbers), BATCH):
-                part = slice(start, start + BATCH)
+            for start in range(0, len(numbers), size):
+                part = slice(start, start + size)
                 model.run(numbers[part], around[:, part], learn=True)
             count += len(numbers)
         if count:
@@ -196,7 +197,9 @@ def _score(shared) -> Callable:
     return run
 
 
-def trained(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, np.ndarray]:
+def trained(
+    texts: DataFrame, rounds: int = ROUNDS, batch: int = BATCH
+) -> tuple[Vocabulary, np.ndarray]:
     """Vocabulary and weights learned from the ``text`` of all rows."""
     context = texts.sparkSession.sparkContext
     counts = settled(
@@ -214,7 +217,7 @@ def trained(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, np.ndar
         rows = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)) == turn).select("text")
         shared = context.broadcast((vocabulary, weights))
         means = (
-            rows.mapInArrow(_train(shared), "n bigint, weights array<float>")
+            rows.mapInArrow(_train(shared, batch), "n bigint, weights array<float>")
             .select("n", F.posexplode("weights").alias("at", "weight"))
             .groupBy("at")
             .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))
@@ -226,15 +229,15 @@ def trained(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, np.ndar
     return vocabulary, weights
 
 
-def likelihoods(documents: DataFrame) -> DataFrame:
+def likelihoods(documents: DataFrame, *, batch: int = BATCH) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every row.
 
-    The model is trained on the same documents. A text without words has a sum of 0 and no
+    The model is trained on the same documents, ``batch`` words at a time. A text without words has a sum of 0 and no
     mean. Only ``doc_id`` and ``text`` are read. Repeated rows come back repeated, and an
     empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    shared = documents.sparkSession.sparkContext.broadcast(trained(texts))
+    shared = documents.sparkSession.sparkContext.broadcast(trained(texts, batch=batch))
     return texts.mapInArrow(
         _score(shared),
         "doc_id bigint, n_words bigint, log_likelihood double, mean_log_likelihood double",
