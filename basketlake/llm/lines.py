@@ -21,19 +21,46 @@ MIN_WORDS = 5
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Lines with enough words: ``place`` (doc_id, line number), ``words`` and their ``name``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, SPACES), "")
+
+
+def _name(words: Column) -> Column:
+    return F.xxhash64(words, F.size(words))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """Lines with enough words: ``place`` (doc_id, line number), ``name`` and ``halves``."""
     return (
-        documents.where("doc_id is not null")
-        .select(F.col("doc_id").cast("bigint"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-        .select(
-            F.struct("doc_id", "line_no").alias("place"),
-            F.array_remove(F.split("line", SPACES), "").alias("words"),
-        )
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(F.struct("doc_id", "line_no").alias("place"), _words(F.col("line")).alias("words"))
         .where(F.size("words") >= MIN_WORDS)
-        .withColumn("name", F.xxhash64("words", F.size("words")))
+        .select("place", _name(F.col("words")).alias("name"), _halves(F.col("words")).alias("halves"))
+    )
+
+
+def _candidate_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``name``, ``place`` and ``words`` of the given lines, read from their documents."""
+    wanted = candidates.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("place", "name")).alias("wanted")
     )
+    lines = F.split("text", "\n")
+    found = F.get(
+        F.transform(
+            F.array(lines),
+            lambda all_: F.transform(
+                "wanted",
+                lambda line: F.struct(
+                    line["name"].alias("name"),
+                    line["place"].alias("place"),
+                    _words(F.get(all_, line["place"]["line_no"])).alias("words"),
+                ),
+            ),
+        ),
+        F.lit(0),
+    )
+    rows = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(F.inline(found))
+    return rows.where(_name(F.col("words")) == F.col("name"))
 
 
 def _halves(words: Column) -> Column:
@@ -89,11 +116,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     doc_id are left out. In rows that repeat a doc_id, lines with equal numbers and words
     count as one. An empty table gives an empty result.
     """
-    lines = _lines(documents)
-    distinct = settled(
-        lines.select("place", "name", _halves(F.col("words")).alias("halves"))
-        .groupBy("name")
-        .agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
+    texts = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string")
+    )
+    lines = settled(_lines(texts))
+    distinct = lines.groupBy("name").agg(
+        F.min("place").alias("place"), F.first("halves").alias("halves")
     )
     together = Window.partitionBy("half")
     candidates = (
@@ -104,8 +132,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .distinct()
     )
     keyed = (
-        lines.join(candidates.hint("shuffle_hash"), ["name", "place"])
-        .dropDuplicates(["name"])
+        _candidate_words(texts, candidates)
         .select("name", "place", F.explode(_variants(F.col("words"))).alias("variant"))
         .select("name", "place", "variant.kind", "variant.key")
     )
@@ -125,7 +152,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.min("first").alias("first"))
     )
-    origins = distinct.select("name", "place").join(near, "name", "left")
+    firsts = lines.groupBy("name").agg(F.min("place").alias("place"))
+    origins = firsts.join(near, "name", "left")
     origins = origins.select("name", F.coalesce("first", "place").alias("first"))
     return (
         lines.select("name", "place")
