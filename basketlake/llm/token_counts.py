@@ -13,13 +13,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.pieces import PieceEncoder, encoder, parts_of, pre_tokens, tokenizer_file
 from basketlake.llm.storage import settled
 
-HEAD = 400_000
+HEAD = 200_000
 HELD = 500_000
 MAX_TOKENS = 1024
 
@@ -169,6 +169,23 @@ def _rows(docs: list, names: list, sizes: list, tokens: list, counts: list) -> p
     )
 
 
+def _step(n: Column) -> Column:
+    """Frequencies on a logarithmic scale of about 9 % a step."""
+    return F.floor(F.log2(n) * 8)
+
+
+def _least_step(counted: DataFrame) -> int:
+    """Lowest step from which on there are at most ``HEAD`` pre-tokens."""
+    steps = counted.groupBy(_step(F.col("n")).alias("step")).count().collect()
+    total, least = 0, 1 << 30
+    for step, count in sorted(steps, reverse=True):
+        total += count
+        if total > HEAD:
+            break
+        least = step
+    return least
+
+
 def token_counts(
     documents: DataFrame, *, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS
 ) -> DataFrame:
@@ -191,7 +208,7 @@ def token_counts(
         .agg(F.sum("n").alias("n"))
         .mapInArrow(_pieces(path), "pre_token string, n bigint, n_pieces bigint")
     )
-    frequent = counted.orderBy(F.desc("n"), "pre_token").limit(HEAD).select("pre_token", "n_pieces")
+    frequent = counted.where(_step(F.col("n")) >= _least_step(counted)).select("pre_token", "n_pieces")
     head = dict(frequent.toPandas().itertuples(index=False, name=None))
     shared = documents.sparkSession.sparkContext.broadcast(head)
 
