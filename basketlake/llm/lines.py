@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from basketlake.llm.storage import settled
 
 MIN_WORDS = 5
+#: Kinds of variants: the line itself, without one word, and that with the word's place.
+WHOLE, SHORTER, REPLACED = range(3)
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -89,16 +91,16 @@ def _variants(words: Column) -> Column:
         ),
     )
 
-    def entry(kind: str, key: Column) -> Column:
+    def entry(kind: int, key: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
 
     return F.concat(
-        F.array(entry("whole", F.xxhash64(words))),
+        F.array(entry(WHOLE, F.xxhash64(words))),
         F.flatten(
             F.transform(
                 deleted,
                 lambda d: F.array(
-                    entry("shorter", d["rest"]), entry("replaced", F.xxhash64(d["rest"], d["at"]))
+                    entry(SHORTER, d["rest"]), entry(REPLACED, F.xxhash64(d["rest"], d["at"]))
                 ),
             )
         ),
@@ -133,27 +135,27 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     keyed = (
         _candidate_words(texts, candidates)
-        .select("name", "place", F.explode(_variants(F.col("words"))).alias("variant"))
-        .select("name", "place", "variant.kind", "variant.key")
+        .select("place", F.explode(_variants(F.col("words"))).alias("variant"))
+        .select("place", "variant.kind", "variant.key")
     )
     same_key = Window.partitionBy("key")
 
-    def earliest(kind: str) -> Column:
+    def earliest(kind: int) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.col("place"))).over(same_key)
 
     near = (
         keyed.withColumn(
             "first",
-            F.when(F.col("kind") == "whole", earliest("shorter"))
-            .when(F.col("kind") == "shorter", earliest("whole"))
-            .otherwise(earliest("replaced")),
+            F.when(F.col("kind") == WHOLE, earliest(SHORTER))
+            .when(F.col("kind") == SHORTER, earliest(WHOLE))
+            .otherwise(earliest(REPLACED)),
         )
         .where("first < place")
-        .groupBy("name")
+        .groupBy("place")
         .agg(F.min("first").alias("first"))
     )
     firsts = lines.groupBy("name").agg(F.min("place").alias("place"))
-    origins = firsts.join(near, "name", "left")
+    origins = firsts.join(near, "place", "left")
     origins = origins.select("name", F.coalesce("first", "place").alias("first"))
     return (
         lines.select("name", "place")
