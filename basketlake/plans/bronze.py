@@ -10,6 +10,7 @@ exactly (no trimming, no casting; an empty field is NULL) and gain
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 
 from basketlake.operators import conform, quality, table_contracts
 from basketlake.sources import csv_files, landing, tables
-from basketlake.sources.contracts import ORDERS, PRODUCTS, SOURCE_CONTRACTS, SourceContract
+from basketlake.sources.contracts import (
+    ORDERS,
+    PRIOR_LINES,
+    PRODUCTS,
+    SOURCE_CONTRACTS,
+    TRAIN_LINES,
+    SourceContract,
+)
 from basketlake.sources.extracts import Extracts
 
 FILE_STATUS_TABLE = "_file_status"
@@ -106,6 +114,27 @@ def orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.typed_orders(rows)
 
 
+def _delivered_text(spark: SparkSession, data_dir: str, *contracts: SourceContract) -> DataFrame:
+    """Bronze text rows of all accepted files of the given sources, with lineage."""
+    lines = landing.delivered_lines(Extracts(spark, data_dir).landing_lines)
+    verdicts = landing.file_verdicts(lines)
+    parts = [
+        landing.with_lineage(landing.accepted_rows(lines, verdicts, c), c, load_time_literal())
+        for c in contracts
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze order-line text conformed to typed lines; ``_source_file`` tells the split."""
+    return conform.typed_order_lines(_delivered_text(spark, data_dir, PRIOR_LINES, TRAIN_LINES))
+
+
+def products_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze product text conformed to typed products, names kept as written."""
+    return conform.typed_products(_delivered_text(spark, data_dir, PRODUCTS))
+
+
 def csv_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly parsed ``products.csv`` deliveries as text columns.
 

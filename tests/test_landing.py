@@ -123,3 +123,13 @@ def test_patterns_cover_the_whole_text(spark):
     rows = df.select(is_numeric_text("t"), strip_line_end("t")).collect()
     assert [r[0] for r in rows] == [True, False, False, False]
     assert rows[3][1] == "12\r"
+
+
+def test_delivered_lines_and_products_are_typed(spark, sf_small):
+    typed = bronze.order_lines_typed(spark, sf_small)
+    assert dict(typed.dtypes)["product_id"] == "bigint" and dict(typed.dtypes)["reordered"] == "int"
+    _, _, rows = _brute_force(sf_small, check_numeric=True)
+    lines = sum(len(kept) for path, kept in rows.items() if "/order_products__" in path)
+    assert typed.count() == lines
+    products = [r for path, kept in rows.items() if path.endswith("/products.csv") for r in kept]
+    assert bronze.products_typed(spark, sf_small).count() == len(products)
