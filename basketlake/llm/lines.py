@@ -135,8 +135,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     keyed = (
         _candidate_words(texts, candidates)
-        .select("place", F.explode(_variants(F.col("words"))).alias("variant"))
-        .select("place", "variant.kind", "variant.key")
+        .select("name", "place", F.explode(_variants(F.col("words"))).alias("variant"))
+        .select("name", "place", "variant.kind", "variant.key")
     )
     same_key = Window.partitionBy("key")
 
@@ -151,11 +151,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .otherwise(earliest(REPLACED)),
         )
         .where("first < place")
-        .groupBy("place")
+        .groupBy("name")
         .agg(F.min("first").alias("first"))
     )
     firsts = lines.groupBy("name").agg(F.min("place").alias("place"))
-    origins = firsts.join(near, "place", "left")
+    origins = firsts.join(near, "name", "left")
     origins = origins.select("name", F.coalesce("first", "place").alias("first"))
     return (
         lines.select("name", "place")
