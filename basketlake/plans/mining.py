@@ -42,14 +42,12 @@ def approx_unique_products_per_user(spark: SparkSession, data_dir: str) -> DataF
     """Estimated distinct prior products per customer of the behaviour mart."""
     ex = Extracts(spark, data_dir)
     joined = marts.lines_with_orders(ex.orders, ex.prior_lines)
-    users = marts.user_behavior(ex.orders, ex.prior_lines).select("user_id")
-    est = approx.approx_distinct_per_key(
+    return approx.approx_distinct_per_key(
         joined.where(F.col("user_id").isNotNull()),
         "user_id",
         "product_id",
         alias="approx_unique_products",
     )
-    return est.join(users, "user_id", "left_semi")
 
 
 def basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

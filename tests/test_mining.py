@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -157,31 +158,22 @@ def test_approx_column_cardinality_within_bounds(spark, sf_medium):
         assert abs(r.approx_distinct - distinct) <= 0.08 * max(distinct, 1)
 
 
-def test_pair_counts_with_giant_baskets_match_brute_force(spark):
-    # Made-up baskets: many small ones plus two giant ones holding every product.
-    import random
-
+@pytest.mark.parametrize("block", [1, 7, 16, 1000])
+def test_pair_counts_with_large_baskets_match_brute_force(spark, block):
+    # Made-up baskets: many small ones and 25 large ones that hold most products.
     rng = random.Random(3)
     products = list(range(1, 41))
-    rows = []
-    for order in range(1, 400):
-        for p in rng.sample(products, rng.randint(1, 5)):
-            rows.append((order, p))
-    for order in (1000, 1001):
-        rows += [(order, p) for p in products]
+    held = {order: rng.sample(products, rng.randint(1, 5)) for order in range(1, 400)}
+    held |= {order: rng.sample(products, rng.randint(30, 40)) for order in range(1000, 1025)}
+    rows = [(order, p) for order, basket in held.items() for p in basket]
     df = spark.createDataFrame(rows, "order_id long, product_id long")
-    baskets_by_order = defaultdict(set)
-    for o, p in rows:
-        baskets_by_order[o].add(p)
-    pair = Counter()
-    single = Counter()
-    for b in baskets_by_order.values():
-        single.update(b)
-        pair.update(itertools.combinations(sorted(b), 2))
-    expected = {(a, c): (n, single[a], single[c]) for (a, c), n in pair.items() if n >= 5}
-    for giant in (10, 1000):
-        got = {
-            (r.product_a, r.product_b): (r.orders, r.orders_a, r.orders_b)
-            for r in baskets.pair_counts(df, 5, giant_basket=giant).collect()
-        }
-        assert got == expected
+    pair, single = Counter(), Counter()
+    for basket in held.values():
+        single.update(basket)
+        pair.update(itertools.combinations(sorted(basket), 2))
+    expected = {(a, c): (n, single[a], single[c]) for (a, c), n in pair.items() if n >= 20}
+    got = {
+        (r.product_a, r.product_b): (r.orders, r.orders_a, r.orders_b)
+        for r in baskets.pair_counts(df, 20, block=block).collect()
+    }
+    assert got == expected
