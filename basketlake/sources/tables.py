@@ -192,14 +192,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{lake_root(spark).rstrip('/')}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def append_batch(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **options) -> int:
-    """Add ``df`` to an append-only table as one new committed batch; return its number.
+def append_parts(parts: dict[str, DataFrame], location: str) -> int:
+    """Add several named parts to an append-only table in one commit; return its number.
 
-    Loaded batches are never rewritten. Readers see the union of committed batches.
+    Readers see all parts of the batch or none of them (:func:`read_batches` with ``part``).
     """
-    candidate = write_candidate(df, location, fmt, **options)
-    commit(df.sparkSession, candidate)
-    return candidate.number
+    spark = next(iter(parts.values())).sparkSession
+    number = max(_used_numbers(spark, location), default=0) + 1
+    candidate = Candidate(location, number, uuid.uuid4().hex[:12])
+    for name, df in parts.items():
+        df.write.format(DEFAULT_FORMAT).mode("errorifexists").save(f"{candidate.path}/{name}")
+    commit(spark, candidate)
+    return number
 
 
 def commit_batch_once(
@@ -219,10 +223,20 @@ def commit_batch_once(
 
 
 def read_batches(
-    spark: SparkSession, location: str, schema, fmt: str = DEFAULT_FORMAT, **options
+    spark: SparkSession,
+    location: str,
+    schema,
+    fmt: str = DEFAULT_FORMAT,
+    *,
+    part: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Union of all committed batches of an append-only table (empty if none)."""
-    paths = [folder for _, folder in _committed_folders(spark, location)]
+    """Union of all committed batches of an append-only table (empty if none).
+
+    ``part`` names the part to read of batches written by :func:`append_parts`.
+    """
+    folders = [folder for _, folder in _committed_folders(spark, location)]
+    paths = [f"{folder}/{part}" for folder in folders] if part else folders
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).options(**options).schema(schema).load(paths)

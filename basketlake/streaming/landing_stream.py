@@ -151,7 +151,7 @@ def ingest_batch(layout: Layout, batch: DataFrame, batch_id: int) -> None:
 
         def hand_on(rows: DataFrame, zone: str):
             if not rows.isEmpty():
-                tables.publish_folder_once(rows.coalesce(1), f"{zone}/batch={number}")
+                tables.publish_folder_once(rows.repartition("file_path"), f"{zone}/batch={number}")
 
         writes["landed_orders"] = lambda: hand_on(orders, layout.landed_orders)
         writes["landed_lines"] = lambda: hand_on(order_lines, layout.landed_lines)
@@ -185,9 +185,15 @@ def file_statuses(spark: SparkSession, layout: Layout) -> DataFrame:
     )
 
 
-def _landed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def _landed(
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of a landed zone; without ``files_per_trigger``, all that has arrived at once."""
     tables.ensure_folder(spark, folder)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _replace_result(location: str):
@@ -346,10 +352,11 @@ def start_daily_order_counts(spark: SparkSession, layout: Layout) -> StreamingQu
 
     The watermark trails the newest delivery day by three days; rows of a file whose
     day is older than that when it arrives are dropped as late, and the state of a day
-    is removed once the watermark passes it. Counts are upserted per micro-batch.
+    is removed once the watermark passes it. Counts are upserted per micro-batch. Files are
+    taken one at a time, as the watermark moves only between micro-batches.
     """
     daily = (
-        _landed(spark, layout.landed_orders, LANDED_ORDERS_SCHEMA)
+        _landed(spark, layout.landed_orders, LANDED_ORDERS_SCHEMA, files_per_trigger=1)
         .withColumn("event_day", event_day(F.col("file_path")))
         .withColumn("event_time", F.col("event_day").cast("timestamp"))
         .withWatermark("event_time", DAILY_WATERMARK_DELAY)
@@ -376,30 +383,44 @@ def late_order_files(spark: SparkSession, layout: Layout) -> DataFrame:
     files = statuses.where(
         (F.col("table_name") == "orders") & (F.col("status") == landing.LOADED)
     ).select("file_path", "landed_at", event_day(F.col("file_path")).alias("event_day"))
-    # One row per accepted order file, so ordering all of them in one window is small.
-    arrival = Window.orderBy("landed_at", "file_path").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.max("event_day").over(arrival)
-    flagged = files.withColumn("newest_before", earlier)
-    late = flagged.where(F.col("event_day") < F.date_sub("newest_before", 3))
+    arrival = F.struct("landed_at", "file_path")
+    # One row per delivery day: when the first file arrived that is over three days newer.
+    newer = Window.orderBy(F.unix_date("event_day")).rangeBetween(4, Window.unboundedFollowing)
+    overtaken = (
+        files.where(F.col("event_day").isNotNull())
+        .groupBy("event_day")
+        .agg(F.min(arrival).alias("first"))
+        .select("event_day", F.min("first").over(newer).alias("overtaken"))
+    )
+    late = files.join(overtaken, "event_day").where(arrival > F.col("overtaken"))
     return late.groupBy("event_day").agg(F.count(F.lit(1)).alias("late_files"))
 
 
+AGGREGATIONS = (
+    start_temporal_volume,
+    start_orders_latest,
+    start_product_line_counts,
+    start_daily_order_counts,
+)
+
+
 def run_all(
-    spark: SparkSession, incoming: str, layout: Layout, files_per_trigger: int = 1
+    spark: SparkSession,
+    incoming: str,
+    layout: Layout,
+    files_per_trigger: int = 1,
+    aggregations=AGGREGATIONS,
 ) -> None:
-    """Run the ingest query, then every aggregation, each until caught up.
+    """Run the ingest query, then the given aggregations, each until caught up.
 
     One delivered file per trigger makes the daily watermark advance file by file;
     more files per trigger raise throughput and make lateness batch-granular.
     """
     _run(start_ingest(spark, incoming, layout, files_per_trigger))
-    for query in (
-        start_temporal_volume(spark, layout),
-        start_orders_latest(spark, layout),
-        *start_product_line_counts(spark, layout),
-        start_daily_order_counts(spark, layout),
-    ):
-        _run(query)
+    for start in aggregations:
+        started = start(spark, layout)
+        for query in started if isinstance(started, list) else [started]:
+            _run(query)
 
 
 # Result tables kept as appended updates, with their keys.
