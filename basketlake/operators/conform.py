@@ -88,6 +88,33 @@ def typed_products(bronze_products: DataFrame) -> DataFrame:
     )
 
 
+def typed_like(rows: DataFrame, table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered text cast to the columns and types of ``table``, lineage and ``keep`` last."""
+    fields = [f for f in table.schema if f.name not in LINEAGE_COLUMNS]
+    return rows.select(
+        *[_typed(rows, f.name, f.dataType.simpleString()) for f in fields], *_lineage(rows), *keep
+    )
+
+
+def merge_delivered(
+    table: DataFrame, delivered: DataFrame, key: str, place: tuple[str, ...]
+) -> DataFrame:
+    """``table`` with every delivered key replaced by its newest delivered rows.
+
+    ``place`` names columns of ``delivered`` that tell which rows are newest. All rows
+    tied for the newest place stay: placed by file, a basket keeps all of its lines.
+    Rows without a key are all kept.
+    """
+    newest = delivered.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*place)).alias("_newest"))
+    latest = delivered.join(
+        newest,
+        (delivered[key] == newest["_key"]) & (F.struct(*place) == newest["_newest"]),
+        "left_semi",
+    ).unionByName(delivered.where(delivered[key].isNull()))
+    kept = table.join(newest, table[key] == newest["_key"], "left_anti")
+    return kept.unionByName(latest.select(*table.columns))
+
+
 def tag_split(lines: DataFrame, split: str) -> DataFrame:
     """Append ``source_set`` after the four line columns, lineage last."""
     rest = [c for c in lines.columns if c not in LINE_COLUMNS]

@@ -48,8 +48,9 @@ def land_bronze(spark: SparkSession, landing_df: DataFrame, lake: str) -> DataFr
     previous version in place.
     """
     lines = landing.delivered_lines(landing_df).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = landing.file_verdicts(lines)
     try:
-        verdicts = landing.file_verdicts(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        verdicts.persist(StorageLevel.MEMORY_AND_DISK)
         stamp = load_time_literal()
 
         def land(contract):
@@ -63,8 +64,8 @@ def land_bronze(spark: SparkSession, landing_df: DataFrame, lake: str) -> DataFr
         tables.write_table(
             landing.file_status(verdicts), bronze_location(lake, FILE_STATUS_TABLE)
         )
-        verdicts.unpersist()
     finally:
+        verdicts.unpersist()
         lines.unpersist()
     return tables.read_table(spark, bronze_location(lake, FILE_STATUS_TABLE))
 
@@ -87,7 +88,7 @@ def ingest_file(
 
 def bronze_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all delivered files of a data folder; one status row per file."""
-    lake = tables.new_run_folder(spark, "bronze")
+    lake = tables.job_folder(spark, "bronze")
     return land_bronze(spark, Extracts(spark, data_dir).landing_lines, lake)
 
 
@@ -101,7 +102,7 @@ def bronze_orders_rows(landing_df: DataFrame, load_time: Column | None = None) -
 
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bronze orders table from accepted order files and read it back."""
-    lake = tables.new_run_folder(spark, "bronze-orders")
+    lake = tables.job_folder(spark, "bronze-orders")
     rows = bronze_orders_rows(Extracts(spark, data_dir).landing_lines, load_time_literal())
     location = bronze_location(lake, ORDERS.table_name)
     tables.write_table(rows, location)

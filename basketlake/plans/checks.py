@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators import conform, quality
 from basketlake.operators import table_contracts as tc
-from basketlake.plans.gold import build_all_marts, catalog_of
+from basketlake.plans.gold import catalog_of, extract_marts
 from basketlake.sources.extracts import EXTRACT_CONTRACTS, ORDERS_TABLE, Extracts
 
 
@@ -108,7 +108,7 @@ def contract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart_contract(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    built = build_all_marts(Extracts(spark, data_dir), share_pairs=False)[mart]
+    built = extract_marts(Extracts(spark, data_dir))[mart]
     return quality.evaluate(built, tc.GOLD_CONTRACTS[mart])
 
 

@@ -5,10 +5,13 @@ The extracts stand in for the silver layer; their values are already typed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators import conform, marts
-from basketlake.sources import tables
 from basketlake.sources.extracts import Extracts
 
 
@@ -49,19 +52,9 @@ def marts_from(
     prior_lines: DataFrame,
     catalog: DataFrame,
     run_timestamp=None,
-    *,
-    share_pairs: bool = True,
+    pairs: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The five marts keyed by their table names, in publishing order.
-
-    With ``share_pairs`` the per-(customer, product) aggregate behind the first two
-    marts is materialised once in a reliable checkpoint, so the prior lines are
-    shuffled once for both instead of once each.
-    """
-    pairs = None
-    if share_pairs:
-        tables.lake_root(orders.sparkSession)
-        pairs = marts.pair_aggregates(orders, prior_lines).checkpoint(eager=True)
+    """The five marts keyed by their table names, in publishing order."""
     return {
         "user_behavior": marts.user_behavior(
             orders, prior_lines, run_timestamp=run_timestamp, pairs=pairs
@@ -77,8 +70,23 @@ def marts_from(
     }
 
 
-def build_all_marts(ex: Extracts, run_timestamp=None, *, share_pairs: bool = True):
-    """The five marts over the extracts of a data folder."""
-    return marts_from(
-        ex.orders, ex.prior_lines, catalog_of(ex), run_timestamp, share_pairs=share_pairs
-    )
+@contextmanager
+def shared_marts(
+    orders: DataFrame, prior_lines: DataFrame, catalog: DataFrame, run_timestamp=None
+) -> Iterator[dict[str, DataFrame]]:
+    """The five marts for a block that writes them all.
+
+    The first two come from one aggregate per customer and product. It is kept while
+    the block runs, so that the prior lines are shuffled once, and released at its end,
+    also after a failure.
+    """
+    pairs = marts.pair_aggregates(orders, prior_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield marts_from(orders, prior_lines, catalog, run_timestamp, pairs)
+    finally:
+        pairs.unpersist()
+
+
+def extract_marts(ex: Extracts) -> dict[str, DataFrame]:
+    """The five marts over the extracts of a data folder, each on its own."""
+    return marts_from(ex.orders, ex.prior_lines, catalog_of(ex))

@@ -8,6 +8,7 @@ A data folder holds one Parquet table per extract: ``shop_orders``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlake.sources import contracts as sc
 
@@ -45,6 +46,14 @@ class Extracts:
     def table(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.data_dir, name)
 
+    def with_lineage(self, name: str) -> DataFrame:
+        """An extract with the time its file was written and the file's name."""
+        return self.table(name).select(
+            "*",
+            F.col("_metadata.file_modification_time").alias("_ingestion_timestamp"),
+            F.col("_metadata.file_name").alias("_source_file"),
+        )
+
     @property
     def orders(self) -> DataFrame:
         return self.table(ORDERS_TABLE)

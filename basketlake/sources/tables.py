@@ -8,9 +8,10 @@ Layout of a table location::
 
 Readers take the highest committed version, so a write that fails or stops midway,
 or a candidate that fails its checks, is never visible: the previous version stays
-the table. A location without markers is read as a plain folder of files. Old
-version folders are kept for rollback; removing them is left to the operator's
-retention policy, since this code never deletes data it did not create in the run.
+the table. A location without markers is read as a plain folder of files. A replaced
+version is removed if the same application wrote it; versions of earlier applications
+are left to the lake's retention policy, as other readers may still use them.
+A version may hold several tables as parts, which are then published together.
 
 Paths go through Hadoop's FileSystem API, so the same code works on local disk,
 HDFS and object stores (where the marker is the atomic step).
@@ -21,7 +22,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,8 @@ _VERSIONS = "_versions"
 _COMMITTED = "_committed"
 # Session setting naming the folder under which jobs keep their tables.
 LAKE_ROOT_CONF = "spark.basketlake.lakeRoot"
+# Version folders named by this application, the only ones that it may remove.
+_own_versions: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,10 +93,21 @@ def current_version_path(spark: SparkSession, location: str) -> str | None:
 
 
 def read_table(
-    spark: SparkSession, location: str, fmt: str = DEFAULT_FORMAT, schema=None, **options
+    spark: SparkSession,
+    location: str,
+    fmt: str = DEFAULT_FORMAT,
+    schema=None,
+    *,
+    part: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Read the current version of a stored table (or a plain folder of files)."""
+    """Read the current version of a stored table (or a plain folder of files).
+
+    ``part`` names one table of a location whose versions hold several.
+    """
     path = current_version_path(spark, location) or location
+    if part:
+        path = f"{path}/{part}"
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -114,15 +127,20 @@ class Candidate:
         return f"{self.location.rstrip('/')}/{_VERSIONS}/{self.number:020d}.{self.token}"
 
 
+def new_candidate(spark: SparkSession, location: str, number: int | None = None) -> Candidate:
+    """Name the next version of ``location``; nothing is written yet."""
+    if number is None:
+        number = max(_used_numbers(spark, location), default=0) + 1
+    candidate = Candidate(location, number, uuid.uuid4().hex[:12])
+    _own_versions.add(candidate.path)
+    return candidate
+
+
 def write_candidate(
     df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, number: int | None = None, **options
 ) -> Candidate:
     """Write ``df`` as a new, not yet visible version of ``location``."""
-    spark = df.sparkSession
-    if number is None:
-        used = _used_numbers(spark, location)
-        number = (max(used) + 1) if used else 1
-    candidate = Candidate(location, number, uuid.uuid4().hex[:12])
+    candidate = new_candidate(df.sparkSession, location, number)
     df.write.format(fmt).options(**options).mode("errorifexists").save(candidate.path)
     return candidate
 
@@ -139,28 +157,29 @@ def commit(spark: SparkSession, candidate: Candidate) -> None:
 def write_table(df: DataFrame, location: str, fmt: str = DEFAULT_FORMAT, **options) -> str:
     """Replace the table's data and schema; the old version stays visible until done."""
     candidate = write_candidate(df, location, fmt, **options)
-    commit(df.sparkSession, candidate)
+    conclude(df.sparkSession, candidate, accepted=True)
     return candidate.path
 
 
-def publish_checked(
-    df: DataFrame,
-    location: str,
-    check: Callable[[DataFrame], bool],
-    fmt: str = DEFAULT_FORMAT,
-    **options,
-) -> tuple[bool, DataFrame]:
-    """Stage ``df``, run ``check`` on the staged data, and commit only if it passes.
+def _remove_version(spark: SparkSession, location: str, folder: str) -> None:
+    """Remove a version that this application wrote, its marker first."""
+    if folder not in _own_versions:
+        return
+    fs, path = _fs(spark, folder)
+    fs.delete(_child(spark, location, _COMMITTED, path.getName()), False)
+    fs.delete(path, True)
+    _own_versions.discard(folder)
 
-    Returns whether the candidate was promoted and the staged data as read back.
-    """
-    spark = df.sparkSession
-    candidate = write_candidate(df, location, fmt, **options)
-    staged = spark.read.format(fmt).options(**options).schema(df.schema).load(candidate.path)
-    passed = bool(check(staged))
-    if passed:
-        commit(spark, candidate)
-    return passed, staged
+
+def conclude(spark: SparkSession, candidate: Candidate, *, accepted: bool) -> None:
+    """Publish an accepted candidate in place of older versions, or remove a rejected one."""
+    if not accepted:
+        _remove_version(spark, candidate.location, candidate.path)
+        return
+    commit(spark, candidate)
+    for number, folder in _committed_folders(spark, candidate.location):
+        if number < candidate.number:
+            _remove_version(spark, candidate.location, folder)
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -187,6 +206,16 @@ def lake_root(spark: SparkSession) -> str:
     return local
 
 
+def job_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a job publishes its tables.
+
+    This is the folder in ``spark.basketlake.lakeRoot``, so that every run replaces the
+    same tables. Without that setting, each run gets a folder of its own.
+    """
+    root = spark.conf.get(LAKE_ROOT_CONF, None)
+    return root.rstrip("/") if root else new_run_folder(spark, purpose)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under :func:`lake_root`."""
     return f"{lake_root(spark).rstrip('/')}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -198,12 +227,11 @@ def append_parts(parts: dict[str, DataFrame], location: str) -> int:
     Readers see all parts of the batch or none of them (:func:`read_batches` with ``part``).
     """
     spark = next(iter(parts.values())).sparkSession
-    number = max(_used_numbers(spark, location), default=0) + 1
-    candidate = Candidate(location, number, uuid.uuid4().hex[:12])
+    candidate = new_candidate(spark, location)
     for name, df in parts.items():
         df.write.format(DEFAULT_FORMAT).mode("errorifexists").save(f"{candidate.path}/{name}")
     commit(spark, candidate)
-    return number
+    return candidate.number
 
 
 def commit_batch_once(

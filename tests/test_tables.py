@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.operators.quality import KeyRule, TableContract
+from basketlake.plans.layers import publish_validated
 from basketlake.sources import tables
 
 
@@ -30,17 +34,24 @@ def test_failed_write_keeps_previous_version(spark, location):
 
 def test_checked_publish_keeps_previous_on_failure(spark, location):
     tables.write_table(spark.createDataFrame([(1,)], "id long"), location)
-    promoted, _ = tables.publish_checked(
-        spark.createDataFrame([(7,)], "id long"), location, lambda staged: staged.count() == 0
-    )
-    assert not promoted
+    repeated = spark.createDataFrame([(7,), (7,)], "id long")
+    contract = TableContract("ids", ("id",), list, (KeyRule("unique_id", ("id",)),))
+    promoted, rows, counts = publish_validated(repeated, location, contract)
+    assert (promoted, rows) == (False, 2) and counts[0][1] > 0
     assert [r.id for r in tables.read_table(spark, location).collect()] == [1]
-    promoted, _ = tables.publish_checked(
-        spark.createDataFrame([(7,)], "id long"), location, lambda staged: staged.count() == 1
-    )
+    promoted, _, _ = publish_validated(repeated.distinct(), location, contract)
     assert promoted and [r.id for r in tables.read_table(spark, location).collect()] == [7]
 
 
+def test_replaced_and_rejected_versions_leave_no_files(spark, location):
+    for value in (1, 2):
+        tables.write_table(spark.createDataFrame([(value,)], "id long"), location)
+    rejected = tables.write_candidate(spark.createDataFrame([(3,)], "id long"), location)
+    tables.conclude(spark, rejected, accepted=False)
+    assert len(os.listdir(f"{location}/_versions")) == 1
+    assert [r.id for r in tables.read_table(spark, location).collect()] == [2]
+
+
 def test_batches_commit_once(spark, location):
     df = spark.createDataFrame([(1,), (2,)], "id long")
     assert tables.commit_batch_once(df, location, 5)
