@@ -282,3 +282,26 @@ def test_likelihoods(spark, nothing):
     odd = np.mean([found[i].mean_log_likelihood for i, _ in shuffled])
     assert usual > odd + 0.3
     assert language_model.likelihoods(nothing).collect() == []
+
+
+def test_likelihoods_know_words_beyond_the_most_frequent(spark):
+    rng = random.Random(2)
+    made_up = ["".join(rng.choices("aeinorstl", k=7)) + "x" for _ in range(3000)]
+    rows = [(i, " ".join(rng.sample(made_up, 100))) for i in range(600)]
+    # Made-up corruption: each word becomes random letters of the same length.
+    garbled = [(1000 + i, re.sub("[a-z]", lambda _: rng.choice("aeinorstl"), t)) for i, t in rows[:20]]
+    documents = spark.createDataFrame([*rows, *garbled], "doc_id int, text string").coalesce(2)
+    found = {r.doc_id: r.mean_log_likelihood for r in language_model.likelihoods(documents).collect()}
+    assert min(found[i] for i, _ in rows[:20]) > max(found[i] for i, _ in garbled) + 0.5
+
+
+def test_word_probabilities_add_up_to_one():
+    size = language_model.OWN + 3 * language_model.SLOTS + 7
+    hashes = np.random.default_rng(5).integers(1, 1 << 62, size).astype(np.uint64)
+    vocabulary = language_model.Vocabulary(hashes, np.arange(size, 0, -1) + 4, {})
+    numbers, leaves = vocabulary.numbers(hashes, np.full(size, 3))
+    lengths = np.arange(language_model.LENGTHS)
+    numbers, leaves = np.append(numbers, lengths), np.append(leaves, np.full(len(lengths), -1))
+    around = np.full((len(language_model.CONTEXT), len(numbers)), 5)
+    logs = language_model.WindowModel(vocabulary).run(numbers, leaves, around)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
