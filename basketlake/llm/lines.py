@@ -7,7 +7,9 @@ is matched as a whole with the variants of the longer one, so an equal key prove
 distance and no pair needs to be listed: the earliest line of each key is enough.
 
 Near lines agree in their first or in their last half. Variants are made only for lines
-that share such a half with another line, and only once for all copies of a line.
+that share such a half with another line, and only once for all copies of a line. In lines
+with fewer than ``MIN_WORDS`` words one word is too much of the whole, so these only match
+equal ones.
 """
 
 from __future__ import annotations
@@ -32,12 +34,19 @@ def _name(words: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Lines with enough words: ``place`` (doc_id, line number), ``name`` and ``halves``."""
+    """Lines that have a word: ``place`` (doc_id, line number), ``name`` and ``halves``.
+
+    Lines too short to match with a changed word have no halves.
+    """
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(F.struct("doc_id", "line_no").alias("place"), _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
-        .select("place", _name(F.col("words")).alias("name"), _halves(F.col("words")).alias("halves"))
+        .where(F.size("words") > 0)
+        .select(
+            "place",
+            _name(F.col("words")).alias("name"),
+            F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves"),
+        )
     )
 
 
@@ -112,7 +121,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by doc_id and line number (from 0), is equal or differs
     in one word; the earliest such line is named. Lines are compared by their words, so
-    white space does not count, and lines with fewer than 5 words are left alone.
+    white space does not count. Lines with fewer than 5 words go only if an earlier one is
+    equal, and lines without words stay.
 
     Only ``doc_id`` and ``text`` are read. Missing texts have no lines, and rows without a
     doc_id are left out. In rows that repeat a doc_id, lines with equal numbers and words

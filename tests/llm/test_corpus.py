@@ -223,9 +223,9 @@ def test_repeated_lines(documents, nothing, texts):
     for i, text in sorted(texts.items()):
         for n, line in enumerate((text or "").split("\n")):
             words = tuple(WORD.findall(line))
-            if len(words) < 5:
+            if not words:
                 continue
-            first = next((at for at, other in seen if _one_edit(words, other)), None)
+            first = next((at for at, other in seen if words == other or _near(words, other)), None)
             if first:
                 expected[i, n] = first
             seen.append(((i, n), words))
@@ -238,6 +238,10 @@ def test_repeated_lines(documents, nothing, texts):
     assert lines.repeated_lines(nothing).collect() == []
 
 
+def _near(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
+    return min(len(a), len(b)) >= 5 and _one_edit(a, b)
+
+
 def _one_edit(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
     if len(a) < len(b):
         a, b = b, a
