@@ -24,7 +24,8 @@ from basketlake.llm import (
 )
 from basketlake.llm.storage import shared_folder
 
-LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+#: Each other language, and texts without one, get the weight of ``mixing.OTHERS``.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, mixing.OTHERS: 0.05}
 DOMAIN_WEIGHTS = {"long_form": 0.4, "short_form": 0.6}
 LONG_FORM_BYTES = 8_000
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from basketlake.llm.storage import settled
 
 SLICE_BITS = 12
+#: Stands in ``weights`` for every value of a level that is not listed.
+OTHERS = "*"
 
 
 def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
@@ -27,7 +29,8 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
     if not known:
         return F.lit(1.0)
     pairs = [F.lit(x) for name, weight in known.items() for x in (name, float(weight))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(level, F.lit(""))), F.lit(0.0))
+    others = F.lit(float(known.get(OTHERS, 0)))
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(level, F.lit(""))), others)
 
 
 def share_out(nodes: DataFrame, family: Sequence[str]) -> DataFrame:
@@ -99,7 +102,8 @@ def mixed_documents(
 
     ``levels`` names the tree from the top down with an expression over ``documents`` for
     each level. ``weights`` gives the weight of values by level; levels without an entry
-    weigh all values alike, and values missing from an entry get nothing. The budget is
+    weigh all values alike. Each value missing from an entry gets the weight of ``OTHERS``
+    there, or nothing without one. The budget is
     ``budget_share`` times all tokens, where four bytes of text count as a token.
     ``uses`` says in how many epochs a document takes part, from 0 to ``max_epochs``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketlake.llm import (
     components,
     decontamination,
+    jobs,
     language_model,
     lines,
     mixing,
@@ -266,6 +267,16 @@ def test_mixture_shares(spark, nothing):
     assert mixing.mixed_documents(nothing, levels).collect() == []
 
 
+def test_production_mixture_uses_every_language(spark):
+    languages = ["en", "de", "fr", "es", "it", None]
+    rows = [(i, "abcd" * 100, languages[i % 6], "web") for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    mixed = mixing.mixed_documents(documents, jobs.source_tree(), weights=jobs.source_weights())
+    used = {r.language: r.n for r in mixed.groupBy("language").agg(F.sum("uses").alias("n")).collect()}
+    assert len(used) == 6
+    assert min(used.values()) > 0
+
+
 def test_likelihoods(spark, nothing):
     rng = random.Random(1)
     follow = {w: rng.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}
