@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.llm import (
+    conversation_trie,
     decontamination,
+    fill_in_middle,
     language_model,
     lines,
     mixing,
+    near_vectors,
     page_text,
     quality,
     repeats,
@@ -101,3 +104,20 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line with at most one word changed."""
     return lines.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label that point almost the same way, as groups with one kept member."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for filling in the middle, with digests of the new and restored texts."""
+    return fill_in_middle.text_digests(
+        fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared beginnings of all branched conversations, and what reading them once saves."""
+    return conversation_trie.conversation_trie(_table(spark, data_dir, "conversations"))
