@@ -23,6 +23,10 @@ _LINE_OPTIONS = {
     "escape": '"',
     "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE",
 }
+# The parser makes room for this many fields beforehand and fails on lines with more.
+# Lines with as many commas go to a parser with more room, the widest to none.
+_USUAL_FIELDS = 20_000
+_MOST_FIELDS = 4_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -79,15 +83,26 @@ def csv_record(line: Column | str, width: int) -> Column:
     Comma separated, ``"`` quoting, ``""`` inside quotes is one quote character. An
     empty field, quoted or not, becomes NULL. Text outside quotes is kept as written.
     ``fields`` always has ``width`` entries; ``complete`` is false for lines with fewer or
-    more fields.
+    more fields. Lines with more than 4,000,000 commas have no fields and are not complete.
     """
     names = [f"_{i}" for i in range(width)]
     schema = ", ".join(f"{name} string" for name in [*names, "_malformed"])
-    parsed = F.from_csv(_col(line), schema, _LINE_OPTIONS)
+    text = _col(line)
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+
+    def parsed_with(fields: int) -> Column:
+        return F.from_csv(text, schema, _LINE_OPTIONS | {"maxColumns": str(fields + 1)})
+
+    # Most lines are too short to have that many commas, which spares counting them.
+    usual = (F.length(text) < _USUAL_FIELDS) | (commas < _USUAL_FIELDS)
+    parsed = F.when(usual, parsed_with(_USUAL_FIELDS)).when(
+        commas < _MOST_FIELDS, parsed_with(_MOST_FIELDS)
+    )
 
     def record(row: Column) -> Column:
         fields = F.array(*[F.nullif(row[name], F.lit("")) for name in names])
-        return F.struct(fields.alias("fields"), row["_malformed"].isNull().alias("complete"))
+        complete = row.isNotNull() & row["_malformed"].isNull()
+        return F.struct(F.when(row.isNotNull(), fields).alias("fields"), complete.alias("complete"))
 
     # The lambda binds the parsed row, so each line is parsed once.
     return F.get(F.transform(F.array(parsed), record), F.lit(0))

@@ -186,6 +186,11 @@ def check_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.numeric_text_violations(lines)
 
 
+def contract_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often deliveries break the raw source contract, per bronze table and rule."""
+    return landing.raw_violations(landing.delivered_lines(Extracts(spark, data_dir).landing_lines))
+
+
 def file_delays(landing_df: DataFrame) -> DataFrame:
     """Per delivered file: its drop, arrival and hours after the drop's first arrival."""
     files = landing_df.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))

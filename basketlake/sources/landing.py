@@ -26,6 +26,7 @@ from basketlake.sources.contracts import SOURCE_CONTRACTS, SourceContract
 
 LOADED = "loaded"
 REJECTED = "rejected"
+RAW_RULES = ("columns", "field_count", "numeric_text")
 
 
 def _by_file_name(file_name: Column, pick) -> Column:
@@ -39,27 +40,49 @@ def _by_file_name(file_name: Column, pick) -> Column:
 
 
 def delivered_lines(landing: DataFrame) -> DataFrame:
-    """Distinct landed lines with their file name, drop and cleaned text.
+    """Distinct landed lines with their file name, drop, cleaned text and parsed fields.
 
-    Columns: ``file_path, drop_path, file_name, line_number, landed_at, text, blank``.
-    Landed rows equal in ``(file_path, line_number)`` are copies and count once.
+    Columns: ``file_path, drop_path, file_name, line_number, landed_at, text, blank``, and
+    for non-blank lines after the header ``fields array<string>``, ``width_ok`` (field count
+    equals the contract's) and ``numeric_ok`` (numeric columns hold plain decimal text).
+    Landed rows equal in ``(file_path, line_number)`` are copies and count once. Jobs that
+    read the lines several times persist them, so that each line is parsed once.
     """
     lines = landing.select("file_path", "line_number", "line", "landed_at").dropDuplicates(
         ["file_path", "line_number"]
     )
     text = strip_line_end("line")
     text = F.when(F.col("line_number") == 1, strip_byte_order_mark(text)).otherwise(text)
-    return lines.select(
+    cleaned = lines.select(
         "file_path",
         F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1).alias("drop_path"),
         F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
         "line_number",
         "landed_at",
         text.alias("text"),
-        is_blank(text).alias("blank"),
+    ).withColumn("blank", is_blank("text"))
+    record = F.when(_is_data(), _record(F.col("file_name")))
+    return (
+        cleaned.withColumn("record", record)
+        .select(
+            *cleaned.columns,
+            F.col("record.fields").alias("fields"),
+            F.when(_is_data(), F.coalesce("record.complete", F.lit(False))).alias("width_ok"),
+        )
+        .withColumn(
+            "numeric_ok",
+            F.when(
+                _is_data(),
+                F.coalesce(_numeric_fields_ok(F.col("file_name"), F.col("fields")), F.lit(True)),
+            ),
+        )
     )
 
 
+def _is_data() -> Column:
+    return (F.col("line_number") > 1) & ~F.col("blank")
+
+
 def expected_header(file_name: Column) -> Column:
     return _by_file_name(file_name, lambda c: F.lit(c.header))
 
@@ -89,21 +112,8 @@ def _numeric_fields_ok(file_name: Column, fields: Column) -> Column:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, with their CSV fields and contract checks.
-
-    Adds ``fields array<string>``, ``width_ok`` (field count equals the contract's)
-    and ``numeric_ok`` (numeric columns hold plain decimal text).
-    """
-    data = lines.where((F.col("line_number") > 1) & ~F.col("blank"))
-    parsed = data.withColumn("record", _record(F.col("file_name")))
-    return parsed.select(
-        *data.columns,
-        F.col("record.fields").alias("fields"),
-        F.coalesce("record.complete", F.lit(False)).alias("width_ok"),
-    ).withColumn(
-        "numeric_ok",
-        F.coalesce(_numeric_fields_ok(F.col("file_name"), F.col("fields")), F.lit(False)),
-    )
+    """Non-blank lines after the header."""
+    return lines.where(_is_data())
 
 
 def file_verdicts(lines: DataFrame, *, check_numeric: bool = True) -> DataFrame:
@@ -122,11 +132,12 @@ def file_verdicts(lines: DataFrame, *, check_numeric: bool = True) -> DataFrame:
     bad = ~F.col("width_ok")
     if check_numeric:
         bad = bad | ~F.col("numeric_ok")
-    per_file = data.groupBy("file_path").agg(
+    # Grouped by name too, so that jobs on one kind of file read no others.
+    per_file = data.groupBy("file_path", "file_name").agg(
         F.count(F.lit(1)).alias("data_rows"), F.count_if(bad).alias("bad_lines")
     )
     header_ok = F.coalesce(F.col("header") == expected_header(F.col("file_name")), F.lit(False))
-    joined = files.join(per_file, "file_path", "left")
+    joined = files.join(per_file, ["file_path", "file_name"], "left")
     return joined.select(
         "file_path",
         "drop_path",
@@ -193,3 +204,36 @@ def numeric_text_violations(lines: DataFrame) -> DataFrame:
     cells = _by_file_name(F.col("file_name"), lambda c: dict(per_column)[c.file_name])
     exploded = data.select("file_path", "line_number", F.inline(cells))
     return exploded.where(F.col("value").isNotNull() & ~is_numeric_text("value"))
+
+
+def raw_violations(lines: DataFrame) -> DataFrame:
+    """``table_name, rule, files, violations`` of the raw source contracts.
+
+    Every contract has a row for each rule, also if no such file was delivered: ``columns``
+    counts files with another header, ``field_count`` non-blank data lines of another width
+    and ``numeric_text`` data lines with a numeric field that is not plain decimal text. A
+    file is rejected exactly if it breaks one of them.
+    """
+    first = F.when(F.col("line_number") == 1, F.col("text"))
+    per_file = lines.groupBy("file_path", "file_name").agg(
+        F.max(first).alias("header"),
+        F.count_if(~F.col("width_ok")).alias("field_count"),
+        F.count_if(~F.col("numeric_ok")).alias("numeric_text"),
+    )
+    same_header = F.col("header").eqNullSafe(expected_header(F.col("file_name")))
+    per_name = per_file.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~same_header).alias("columns"),
+        F.sum("field_count").alias("field_count"),
+        F.sum("numeric_text").alias("numeric_text"),
+    )
+    contracts = lines.sparkSession.createDataFrame(
+        [(c.file_name, c.table_name) for c in SOURCE_CONTRACTS], "file_name string, table_name string"
+    )
+    rules = [F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in RAW_RULES]
+    return (
+        contracts.join(per_name, "file_name", "left")
+        .fillna(0)
+        .select("table_name", "files", F.inline(F.array(*rules)))
+        .select("table_name", "rule", "files", "violations")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
 import re
 
@@ -11,7 +12,9 @@ import pytest
 
 from basketlake.functions import csv_record
 from basketlake.plans import bronze
+from basketlake.sources import landing
 from basketlake.sources.contracts import SOURCE_CONTRACTS
+from basketlake.sources.extracts import Extracts
 
 CONTRACTS = {c.file_name: c for c in SOURCE_CONTRACTS}
 NUMERIC = re.compile(r"^\d+(\.\d+)?$")
@@ -110,6 +113,9 @@ def test_csv_record_edge_cases(spark):
         f'1,"{quotes}",3,4': (["1", '"' * 20_000, "3", "4"], True),
         "1,x,3": (["1", "x", "3", None], False),
         "1,x,3,4,5": (["1", "x", "3", "4"], False),
+        "1,x,3,4" + "," * 25_000: (["1", "x", "3", "4"], False),
+        f'1,"{"a," * 25_000}",3,4': (["1", "a," * 25_000, "3", "4"], True),
+        "," * 4_000_001: (None, False),
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     rows = df.select("line", csv_record("line", 4).alias("r")).collect()
@@ -133,3 +139,28 @@ def test_delivered_lines_and_products_are_typed(spark, sf_small):
     assert typed.count() == lines
     products = [r for path, kept in rows.items() if path.endswith("/products.csv") for r in kept]
     assert bronze.products_typed(spark, sf_small).count() == len(products)
+
+
+def test_a_very_wide_line_rejects_only_its_file(spark):
+    # Made-up deliveries; one line has far more commas than any contract allows.
+    header = ",".join(CONTRACTS["products.csv"].columns)
+    files = {"d/drop_1/products.csv": [header, "1,x,1,1", "," * 30_000], "d/drop_2/products.csv": [header, "2,y,1,1"]}
+    rows = [
+        (path, n, line, dt.datetime(2026, 3, 1)) for path, lines in files.items() for n, line in enumerate(lines, 1)
+    ]
+    landed = spark.createDataFrame(rows, "file_path string, line_number long, line string, landed_at timestamp")
+    lines = landing.delivered_lines(landed)
+    accepted = {r.file_path: r.accepted for r in landing.file_verdicts(lines).collect()}
+    assert accepted == {"d/drop_1/products.csv": False, "d/drop_2/products.csv": True}
+    found = {(r.table_name, r.rule): (r.files, r.violations) for r in landing.raw_violations(lines).collect()}
+    assert found.pop(("products", "field_count")) == (2, 1)
+    assert set(found.values()) == {(0, 0), (2, 0)} and len(found) == 17
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_files_break_a_raw_rule_exactly_if_rejected(spark, request, folder):
+    landed = Extracts(spark, request.getfixturevalue(folder)).landing_lines
+    for path in [r.file_path for r in landed.select("file_path").distinct().limit(12).collect()]:
+        lines = landing.delivered_lines(landed.where(landed.file_path == path))
+        broken = any(r.violations for r in landing.raw_violations(lines).collect())
+        assert landing.file_verdicts(lines).first().accepted != broken
