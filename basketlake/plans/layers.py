@@ -84,7 +84,7 @@ def publish_validated(
 
 def publish_validated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the orders extract only if every order rule and order_id uniqueness pass."""
-    location = f"{tables.job_folder(spark, 'publish')}/checked/orders"
+    location = tables.layer_table(tables.lake_root(spark), "silver", "orders")
     orders = Extracts(spark, data_dir).orders
     passed, _, counts = publish_validated(orders, location, tc.ORDERS_FOR_PUBLISH)
     outcome = PROMOTED if passed else KEPT_PREVIOUS
@@ -93,6 +93,20 @@ def publish_validated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_published(spark: SparkSession, lake: str, layer: str, table: str) -> DataFrame:
+    """Read a published table, knowing only the lake root, the layer and its name.
+
+    A table may be published on its own or with its whole layer; the last commit counts.
+    """
+    alone = tables.layer_table(lake, layer, table)
+    together = f"{lake.rstrip('/')}/{layer}"
+    found = [(s.committed_at, s.folder) for s in tables.snapshots(spark, alone)[-1:]]
+    found += [(s.committed_at, f"{s.folder}/{table}") for s in tables.snapshots(spark, together)[-1:]]
+    if not found:
+        raise LookupError(f"{table} was never published in layer {layer} of {lake}")
+    return spark.read.parquet(max(found)[1])
+
+
 def table_overwrite_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored table that has another schema with the orders extract; read back."""
     location = f"{tables.new_run_folder(spark, 'roundtrip')}/orders"

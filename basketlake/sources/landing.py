@@ -94,7 +94,11 @@ def table_name_of(file_name: Column) -> Column:
 
 def _record(file_name: Column) -> Column:
     """The parsed line, as wide as the contract of its file."""
-    return _by_file_name(file_name, lambda c: csv_record("text", len(c.columns)))
+    record = F.lit(None)
+    for width in {len(c.columns) for c in SOURCE_CONTRACTS}:
+        names = [c.file_name for c in SOURCE_CONTRACTS if len(c.columns) == width]
+        record = F.when(file_name.isin(names), csv_record("text", width)).otherwise(record)
+    return record
 
 
 def _numeric_fields_ok(file_name: Column, fields: Column) -> Column:

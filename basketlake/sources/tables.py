@@ -8,10 +8,15 @@ Layout of a table location::
 
 Readers take the highest committed version, so a write that fails or stops midway,
 or a candidate that fails its checks, is never visible: the previous version stays
-the table. A location without markers is read as a plain folder of files. A replaced
-version is removed if the same application wrote it; versions of earlier applications
-are left to the lake's retention policy, as other readers may still use them.
-A version may hold several tables as parts, which are then published together.
+the table. A location without markers is read as a plain folder of files. A version may
+hold several tables as parts, which are then published together.
+
+The markers are a log of snapshots: each carries the time of its commit, and
+:func:`read_table_as_of` reads the version of a past moment. A replaced version stays
+readable for the retention age (``spark.basketlake.retentionHours``), so that a job which
+started on it can finish. The next commit after that age removes it if this application
+wrote it. Jobs never delete what others wrote: :func:`expired_versions` lists such folders
+for the cleanup that owns the storage.
 
 Paths go through Hadoop's FileSystem API, so the same code works on local disk,
 HDFS and object stores (where the marker is the atomic step).
@@ -19,6 +24,7 @@ HDFS and object stores (where the marker is the atomic step).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -31,6 +37,9 @@ _VERSIONS = "_versions"
 _COMMITTED = "_committed"
 # Session setting naming the folder under which jobs keep their tables.
 LAKE_ROOT_CONF = "spark.basketlake.lakeRoot"
+# Session setting: hours for which a replaced version stays readable.
+RETENTION_CONF = "spark.basketlake.retentionHours"
+DEFAULT_RETENTION_HOURS = 24.0
 # Version folders named by this application, the only ones that it may remove.
 _own_versions: set[str] = set()
 
@@ -47,26 +56,39 @@ def _child(spark: SparkSession, path: str, *parts: str):
     )
 
 
-def _committed_folders(spark: SparkSession, location: str) -> list[tuple[int, str]]:
-    """``(version, folder)`` of every committed version, oldest first.
+@dataclass(frozen=True)
+class Snapshot:
+    """A committed version of a table."""
+
+    number: int
+    folder: str
+    committed_at: dt.datetime
+
+
+def snapshots(spark: SparkSession, location: str) -> list[Snapshot]:
+    """Every committed version, oldest first.
 
     A marker is named ``<version>.<token>`` and points at ``_versions/<version>.<token>``;
-    if two attempts committed the same version, the smallest marker name wins.
+    if two attempts committed the same version, the smallest marker name wins. The
+    storage's clock gives the time of the commit.
     """
     fs, _ = _fs(spark, location)
     path = _child(spark, location, _COMMITTED)
     if not fs.exists(path):
         return []
-    chosen: dict[int, str] = {}
-    for status in fs.listStatus(path):
+    chosen: dict[int, Snapshot] = {}
+    for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().getName(), reverse=True):
         name = status.getPath().getName()
         number, _, token = name.partition(".")
-        if not number.isdigit() or not token:
-            continue
-        n = int(number)
-        if n not in chosen or name < chosen[n]:
-            chosen[n] = name
-    return [(n, f"{location.rstrip('/')}/{_VERSIONS}/{chosen[n]}") for n in sorted(chosen)]
+        if number.isdigit() and token:
+            time = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            folder = f"{location.rstrip('/')}/{_VERSIONS}/{name}"
+            chosen[int(number)] = Snapshot(int(number), folder, time)
+    return [chosen[n] for n in sorted(chosen)]
+
+
+def _committed_folders(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    return [(s.number, s.folder) for s in snapshots(spark, location)]
 
 
 def _used_numbers(spark: SparkSession, location: str) -> list[int]:
@@ -114,6 +136,21 @@ def read_table(
     return reader.load(path)
 
 
+def read_table_as_of(
+    spark: SparkSession,
+    location: str,
+    moment: dt.datetime,
+    fmt: str = DEFAULT_FORMAT,
+    *,
+    part: str | None = None,
+) -> DataFrame:
+    """Read the version of a table that was current at ``moment`` (with a time zone)."""
+    past = [s for s in snapshots(spark, location) if s.committed_at <= moment]
+    if not past:
+        raise LookupError(f"{location} keeps no version of {moment.isoformat()}")
+    return spark.read.format(fmt).load(f"{past[-1].folder}/{part}" if part else past[-1].folder)
+
+
 @dataclass(frozen=True)
 class Candidate:
     """A written but not yet visible version of a table."""
@@ -171,39 +208,55 @@ def _remove_version(spark: SparkSession, location: str, folder: str) -> None:
     _own_versions.discard(folder)
 
 
+def expired_versions(spark: SparkSession, location: str) -> list[str]:
+    """Folders of versions that were replaced longer ago than the retention age.
+
+    The current version is never among them. Needs a location whose versions replace
+    each other, not an append-only table.
+    """
+    hours = float(spark.conf.get(RETENTION_CONF, str(DEFAULT_RETENTION_HOURS)))
+    limit = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=hours)
+    found = snapshots(spark, location)
+    return [old.folder for old, new in zip(found, found[1:], strict=False) if new.committed_at <= limit]
+
+
 def conclude(spark: SparkSession, candidate: Candidate, *, accepted: bool) -> None:
     """Publish an accepted candidate in place of older versions, or remove a rejected one."""
     if not accepted:
         _remove_version(spark, candidate.location, candidate.path)
         return
     commit(spark, candidate)
-    for number, folder in _committed_folders(spark, candidate.location):
-        if number < candidate.number:
-            _remove_version(spark, candidate.location, folder)
+    for folder in expired_versions(spark, candidate.location):
+        _remove_version(spark, candidate.location, folder)
+
+
+def layer_table(lake: str, layer: str, table: str) -> str:
+    """Address of a published table: it follows from lake root, layer and name alone."""
+    return f"{lake.rstrip('/')}/{layer}/{table}"
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Folder under which jobs keep their tables.
+    """Folder under which jobs keep their tables, the same in every run.
 
     Taken from ``spark.basketlake.lakeRoot`` if set, else from the cluster's shared
-    checkpoint folder. In local mode with neither set, a fresh local folder is made
-    and also registered as the checkpoint folder.
+    checkpoint folder (``spark.checkpoint.dir``). In local mode with neither set, a fresh
+    local folder is made and registered as the checkpoint folder of the session.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root
-    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/basketlake"
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.basketlake.lakeRoot) to a shared folder"
-        )
-    local = tempfile.mkdtemp(prefix="basketlake-")
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    return local
+    context = spark.sparkContext
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not checkpoint:
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.basketlake.lakeRoot) to a shared folder"
+            )
+        context.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="basketlake-"), "checkpoints"))
+        checkpoint = context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint)
+    return checkpoint.rstrip("/") + "/basketlake"
 
 
 def job_folder(spark: SparkSession, purpose: str) -> str:
@@ -257,13 +310,20 @@ def read_batches(
     fmt: str = DEFAULT_FORMAT,
     *,
     part: str | None = None,
+    after: int = -1,
+    up_to: int | None = None,
     **options,
 ) -> DataFrame:
-    """Union of all committed batches of an append-only table (empty if none).
+    """Union of the committed batches of an append-only table (empty if none).
 
-    ``part`` names the part to read of batches written by :func:`append_parts`.
+    ``part`` names the part to read of batches written by :func:`append_parts`. Only
+    batches numbered above ``after``, and ``up_to`` that number, are read.
     """
-    folders = [folder for _, folder in _committed_folders(spark, location)]
+    folders = [
+        folder
+        for number, folder in _committed_folders(spark, location)
+        if number > after and (up_to is None or number <= up_to)
+    ]
     paths = [f"{folder}/{part}" for folder in folders] if part else folders
     if not paths:
         return spark.createDataFrame([], schema)

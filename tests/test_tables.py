@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +45,14 @@ def test_checked_publish_keeps_previous_on_failure(spark, location):
     assert promoted and [r.id for r in tables.read_table(spark, location).collect()] == [7]
 
 
-def test_replaced_and_rejected_versions_leave_no_files(spark, location):
+@pytest.fixture()
+def no_retention(spark):
+    spark.conf.set(tables.RETENTION_CONF, "0")
+    yield
+    spark.conf.unset(tables.RETENTION_CONF)
+
+
+def test_replaced_and_rejected_versions_leave_no_files(spark, location, no_retention):
     for value in (1, 2):
         tables.write_table(spark.createDataFrame([(value,)], "id long"), location)
     rejected = tables.write_candidate(spark.createDataFrame([(3,)], "id long"), location)
@@ -52,6 +61,30 @@ def test_replaced_and_rejected_versions_leave_no_files(spark, location):
     assert [r.id for r in tables.read_table(spark, location).collect()] == [2]
 
 
+def test_readers_keep_the_version_they_started_on(spark, location):
+    tables.write_table(spark.createDataFrame([(1,)], "id long"), location)
+    reader = tables.read_table(spark, location)
+    time.sleep(1.1)
+    between = dt.datetime.now(dt.timezone.utc)
+    time.sleep(1.1)
+    for value in (2, 3):
+        tables.write_table(spark.createDataFrame([(value,)], "id long"), location)
+    assert [r.id for r in reader.collect()] == [1]
+    assert [r.id for r in tables.read_table_as_of(spark, location, between).collect()] == [1]
+    assert [r.id for r in tables.read_table(spark, location).collect()] == [3]
+    with pytest.raises(LookupError):
+        tables.read_table_as_of(spark, location, between - dt.timedelta(days=1))
+
+
+def test_versions_of_other_applications_are_listed_not_removed(spark, location, no_retention):
+    tables.write_table(spark.createDataFrame([(1,)], "id long"), location)
+    tables._own_versions.clear()  # as a later application would start
+    tables.write_table(spark.createDataFrame([(2,)], "id long"), location)
+    first, second = tables.snapshots(spark, location)
+    assert tables.expired_versions(spark, location) == [first.folder]
+    assert tables.current_version_path(spark, location) == second.folder
+
+
 def test_batches_commit_once(spark, location):
     df = spark.createDataFrame([(1,), (2,)], "id long")
     assert tables.commit_batch_once(df, location, 5)
