@@ -23,6 +23,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template title svg iframe object textarea select".split())
+#: Of these, the tags whose content is not markup: without an end tag they hide the rest.
+RAW = frozenset("script style title iframe textarea".split())
 #: A start tag of the key ends an open tag of the value.
 ENDS = {
     **dict.fromkeys(
@@ -110,9 +112,10 @@ def blocks(page: str) -> Iterator[Block]:
             if not closing and not attributes.endswith("/"):
                 lower = lower if lower is not None else _ascii_lower(page)
                 end = lower.find(f"</{name}", at)
-                if end < 0:
+                if end >= 0:
+                    at = end
+                elif name in RAW:
                     break
-                at = end
             continue
         yield from block()
         if closing:

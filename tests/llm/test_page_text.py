@@ -19,6 +19,9 @@ from basketlake.llm.page_text import page_texts, trained_model
         ("<p>one<b>two</b><p>three <br> four", ["onetwo", "three", "four"]),
         ("<script>var t='</p>';</script><p title='a>b'>x", ["x"]),
         ("<p>a < b <!-- hidden <p> --> c</p><style>p{}", ["a < b c"]),
+        ("<p>one</p><svg><path><p>two</p>", ["one", "two"]),
+        ("<p>one</p><select><option>x<p>two</p>", ["one", "x", "two"]),
+        ("<p>one</p><select><option>x</select><p>two</p>", ["one", "two"]),
         ("<p>İ</p><script>x</script><p>y</p>", ["İ", "y"]),
     ],
 )
