@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.llm.joins import join_counted
 from basketlake.llm.storage import settled
 
 SLICE_BITS = 12
@@ -33,6 +34,18 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), F.coalesce(level, F.lit(""))), others)
 
 
+def _sibling_weight(level: str, family: Sequence[str], weights: Mapping[str, Mapping[str, float]]) -> Column:
+    """Weight of a node; values without an entry share that of ``OTHERS`` by their capacity."""
+    known = weights.get(level)
+    if not known:
+        return F.lit(1.0)
+    capacity = F.when(~F.col(level).isin(list(known)), F.col("capacity"))
+    together = F.sum(capacity).over(Window.partitionBy(*(family or [F.lit(0)])))
+    share = F.coalesce(F.try_divide(capacity, together), F.lit(0.0))
+    weight = _weight(level, weights)
+    return F.when(capacity.isNull(), weight).otherwise(weight * share)
+
+
 def share_out(nodes: DataFrame, family: Sequence[str]) -> DataFrame:
     """Add ``budget`` to siblings that share ``total`` by ``weight``, each up to ``capacity``.
 
@@ -48,7 +61,7 @@ def share_out(nodes: DataFrame, family: Sequence[str]) -> DataFrame:
     left = F.col("total") - F.sum(F.when(full, F.col("capacity")).otherwise(0.0)).over(siblings)
     open_weight = F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(siblings)
     return (
-        nodes.withColumn("fill", F.col("capacity") / F.col("weight"))
+        nodes.withColumn("fill", F.coalesce(F.try_divide("capacity", "weight"), F.lit(0.0)))
         .withColumn("full", needed <= F.col("total"))
         .withColumn(
             "budget",
@@ -78,7 +91,7 @@ def leaf_budgets(
         nodes = shared.groupBy(*path).agg(
             (F.sum("tokens") * float(max_epochs)).alias("capacity"), F.first("total").alias("total")
         )
-        nodes = nodes.withColumn("weight", _weight(level, weights)).withColumn("name", F.col(level))
+        nodes = nodes.withColumn("weight", _sibling_weight(level, family, weights)).withColumn("name", F.col(level))
         found = share_out(nodes, family).select(*[F.col(p).alias(f"_{p}") for p in path], "budget")
         same = F.lit(True)
         for p in path:
@@ -103,7 +116,7 @@ def mixed_documents(
     ``levels`` names the tree from the top down with an expression over ``documents`` for
     each level. ``weights`` gives the weight of values by level; levels without an entry
     weigh all values alike. Each value missing from an entry gets the weight of ``OTHERS``
-    there, or nothing without one. The budget is
+    there, which such siblings share by their tokens, or nothing without one. The budget is
     ``budget_share`` times all tokens, where four bytes of text count as a token.
     ``uses`` says in how many epochs a document takes part, from 0 to ``max_epochs``.
 
@@ -122,7 +135,10 @@ def mixed_documents(
         *[value.alias(name) for name, value in inner.items()],
     )
     light = settled(rows.drop("document"))
-    supply = light.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
+    leaves = settled(
+        light.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("n_rows"))
+    )
+    supply = leaves.drop("n_rows")
     plan = settled(
         leaf_budgets(supply, names, weights, budget_share, max_epochs)
         .where("tokens > 0")
@@ -158,7 +174,10 @@ def mixed_documents(
     )
     cuts = settled(plan.join(ends, names, "left").select(*names, "epochs", "last_slice", "last_place"))
 
-    joined = rows.join(cuts, names, "left").withColumn("place", place).withColumn("slice", slice_no)
+    joined = join_counted(
+        rows, leaves.drop("tokens").join(cuts, names, "left"), names, uses="n_rows", total=light.count()
+    )
+    joined = joined.withColumn("place", place).withColumn("slice", slice_no)
     in_prefix = (F.col("slice") < F.col("last_slice")) | (
         (F.col("slice") == F.col("last_slice")) & (F.col("place") <= F.col("last_place"))
     )
