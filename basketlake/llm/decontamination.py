@@ -88,14 +88,21 @@ class Items:
 
 
 def overlap(equal: np.ndarray, span: int, changed: int) -> tuple[int, int] | None:
-    """Widest stretch covered by windows of ``span`` words with at most ``changed`` unequal."""
+    """Stretch with the most equal words, covered by windows with at most ``changed`` unequal.
+
+    Windows hold ``span`` words. Those that neither overlap nor touch are stretches of their own.
+    """
     if len(equal) < span:
         return None
     sums = np.concatenate([[0], np.cumsum(equal)])
     good = np.flatnonzero(sums[span:] - sums[:-span] >= span - changed)
     if not len(good):
         return None
-    return int(good[0]), int(good[-1]) + span
+    breaks = np.flatnonzero(np.diff(good) > span)
+    starts = good[np.concatenate([[0], breaks + 1])]
+    ends = good[np.concatenate([breaks, [len(good) - 1]])] + span
+    best = int(np.argmax(sums[ends] - sums[starts]))
+    return int(starts[best]), int(ends[best])
 
 
 def _scan(shared) -> Callable:
@@ -163,7 +170,7 @@ def benchmark_overlaps(
     """One row for each document and benchmark item that share a passage.
 
     A passage is 13 consecutive words of which at most two were changed (A-Z
-    lower-cased), or a whole item of 5 to 12 words. Returns where the widest match starts
+    lower-cased), or a whole item of 5 to 12 words. Returns where the passage with the most equal words starts
     in the document and in the item, its length, the number of equal words and their
     share of the item. Documents without a row are clean.
 
