@@ -1,15 +1,16 @@
 """Remove lines that repeat an earlier line, also with one word changed.
 
-Two lines are near when they are equal or when one word was replaced, added or removed.
+Two lines are near when they are equal, or when one word was replaced, added or removed and
+four fifths of the longer line's words stay, as in any line of five words or more.
 Every line stands for the variants that arise by deleting one word; near lines have an
 equal variant. Keys also hold the place of the deleted word, and a line that lacks a word
-is matched as a whole with the variants of the longer one, so an equal key proves the
-distance and no pair needs to be listed: the earliest line of each key is enough.
+is matched as a whole with the variants of the longer one, so no pair needs to be listed:
+the earliest line of each key is enough. The words of both lines then confirm the match.
 
 Near lines agree in their first or in their last half. Variants are made only for lines
-that share such a half with another line, and only once for all copies of a line. In lines
-with fewer than ``MIN_WORDS`` words one word is too much of the whole, so these only match
-equal ones.
+that share such a half with another line, and only once for all copies of a line. To read the
+words of these lines, the texts are scanned again through a bit filter of fixed size,
+which lets all of them and few others pass, so whole texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.storage import settled
 
+#: Fewest words of a line in which one changed word leaves four fifths.
 MIN_WORDS = 5
+#: The bit filter has this many words of 64 bits at most.
+FILTER_WORDS_LOG2 = 20
+NAME = ["name", "name_b"]
 #: Kinds of variants: the line itself, without one word, and that with the word's place.
 WHOLE, SHORTER, REPLACED = range(3)
 SPACES = r"[\x20\x09-\x0D]+"
@@ -29,12 +34,13 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, SPACES), "")
 
 
-def _name(words: Column) -> Column:
-    return F.xxhash64(words, F.size(words))
+def _names(words: Column) -> list[Column]:
+    """Two hashes that together stand for the words of a line."""
+    return [F.xxhash64(words, F.size(words)).alias("name"), F.xxhash64(F.lit(1), words).alias("name_b")]
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Lines that have a word: ``place`` (doc_id, line number), ``name`` and ``halves``.
+    """Lines that have a word: ``place`` (doc_id, line number), their name and ``halves``.
 
     Lines too short to match with a changed word have no halves.
     """
@@ -44,34 +50,54 @@ def _lines(texts: DataFrame) -> DataFrame:
         .where(F.size("words") > 0)
         .select(
             "place",
-            _name(F.col("words")).alias("name"),
+            *_names(F.col("words")),
             F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words"))).alias("halves"),
         )
     )
 
 
+def _with_bit(places: DataFrame) -> DataFrame:
+    """Add the ``slot`` and ``bit`` of the filter that stand for each place."""
+    place = F.xxhash64("place.doc_id", "place.line_no")
+    return places.withColumns(
+        {
+            "slot": F.shiftrightunsigned(place, 64 - FILTER_WORDS_LOG2),
+            "bit": place.bitwiseAND(F.lit(63)).cast("int"),
+        }
+    )
+
+
 def _candidate_words(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``name``, ``place`` and ``words`` of the given lines, read from their documents."""
-    wanted = candidates.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("place", "name")).alias("wanted")
-    )
-    lines = F.split("text", "\n")
-    found = F.get(
-        F.transform(
-            F.array(lines),
-            lambda all_: F.transform(
-                "wanted",
-                lambda line: F.struct(
-                    line["name"].alias("name"),
-                    line["place"].alias("place"),
-                    _words(F.get(all_, line["place"]["line_no"])).alias("words"),
-                ),
-            ),
-        ),
-        F.lit(0),
+    """Candidates with their ``words``, read from the texts again."""
+    bits = (
+        _with_bit(candidates.select("place"))
+        .groupBy("slot")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    )
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    maybe = (
+        _with_bit(lines.select(F.struct("doc_id", "line_no").alias("place"), "line"))
+        .join(F.broadcast(bits), "slot")
+        .where(F.expr("shiftright(bits, bit) & 1L = 1L"))
+        .select("place", _words(F.col("line")).alias("words"))
+    )
+    return maybe.select("place", "words", *_names(F.col("words"))).join(candidates, ["place", *NAME])
+
+
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two lists of words differ by one that was replaced, added or removed."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+
+    def rest(words: Column, start: Column) -> Column:
+        return F.slice(words, start, F.size(words) + 1)
+
+    return (
+        (differs > 0)
+        & F.when(F.size(a) == F.size(b), rest(a, differs + 1) == rest(b, differs + 1))
+        .when(F.size(a) == F.size(b) + 1, rest(a, differs + 1) == rest(b, differs))
+        .when(F.size(a) + 1 == F.size(b), rest(a, differs) == rest(b, differs + 1))
+        .otherwise(False)
     )
-    rows = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(F.inline(found))
-    return rows.where(_name(F.col("words")) == F.col("name"))
 
 
 def _halves(words: Column) -> Column:
@@ -132,21 +158,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     )
     lines = settled(_lines(texts))
-    distinct = lines.groupBy("name").agg(
+    distinct = lines.groupBy(*NAME).agg(
         F.min("place").alias("place"), F.first("halves").alias("halves")
     )
     together = Window.partitionBy("half")
-    candidates = (
-        distinct.select("name", "place", F.explode("halves").alias("half"))
+    candidates = settled(
+        distinct.select(*NAME, "place", F.explode("halves").alias("half"))
         .withColumn("members", F.count(F.lit(1)).over(together))
         .where("members > 1")
-        .select("name", "place")
+        .select(*NAME, "place")
         .distinct()
     )
-    keyed = (
-        _candidate_words(texts, candidates)
-        .select("name", "place", F.explode(_variants(F.col("words"))).alias("variant"))
-        .select("name", "place", "variant.kind", "variant.key")
+    written = settled(_candidate_words(texts, candidates).distinct())
+    keyed = written.select("place", F.explode(_variants(F.col("words"))).alias("variant")).select(
+        "place", "variant.kind", "variant.key"
     )
     same_key = Window.partitionBy("key")
 
@@ -161,15 +186,22 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .otherwise(earliest(REPLACED)),
         )
         .where("first < place")
-        .groupBy("name")
+        .groupBy("place")
         .agg(F.min("first").alias("first"))
     )
-    firsts = lines.groupBy("name").agg(F.min("place").alias("place"))
-    origins = firsts.join(near, "name", "left")
-    origins = origins.select("name", F.coalesce("first", "place").alias("first"))
+    earlier = written.select(F.col("place").alias("first"), F.col("words").alias("first_words"))
+    near = (
+        near.join(written, "place")
+        .join(earlier, "first")
+        .where(_one_word_apart(F.col("words"), F.col("first_words")))
+        .select(*NAME, "first")
+    )
+    firsts = lines.groupBy(*NAME).agg(F.min("place").alias("place"))
+    origins = firsts.join(near, NAME, "left")
+    origins = origins.select(*NAME, F.coalesce("first", "place").alias("first"))
     return (
-        lines.select("name", "place")
-        .join(origins, "name")
+        lines.select(*NAME, "place")
+        .join(origins, NAME)
         .where("first < place")
         .select(
             "place.doc_id",

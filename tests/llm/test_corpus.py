@@ -218,6 +218,62 @@ def test_benchmark_overlaps(spark, nothing):
     assert decontamination.benchmark_overlaps(documents, benchmark.limit(0)).collect() == []
 
 
+def test_separate_passages_are_not_joined():
+    equal = np.array([1] * 13 + [0] * 74 + [1] * 14 + [0] * 5)
+    assert decontamination.overlap(equal, 13, 2) == (85, 103)
+    assert decontamination.overlap(equal[:13], 13, 2) == (0, 13)
+    assert decontamination.overlap(equal[13:80], 13, 2) is None
+
+
+def test_benchmark_overlaps_match_comparing_every_window(spark):
+    rng = random.Random(21)
+    vocabulary = [f"w{k}" for k in range(60)]
+    items = {i: rng.choices(vocabulary, k=rng.randrange(13, 40)) for i in range(12)}
+    texts = {}
+    for doc in range(80):
+        words = rng.choices(vocabulary, k=rng.randrange(0, 80))
+        item = items[rng.randrange(12)]
+        at = rng.randrange(len(item))
+        passage = item[at : at + rng.randrange(5, 30)]
+        for _ in range(rng.randrange(4)):
+            passage[rng.randrange(len(passage))] = "changed"
+        texts[doc] = words[:40] + passage + words[40:]
+
+    def near(a, b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) <= 2
+
+    expected = {
+        (d, i)
+        for d, text in texts.items()
+        for i, item in items.items()
+        if any(near(text[a : a + 13], item[b : b + 13]) for a in range(len(text) - 12) for b in range(len(item) - 12))
+    }
+    tables = [
+        spark.createDataFrame([(k, " ".join(v), "extra") for k, v in rows.items()], f"{name} int, text string, n_words string")
+        for name, rows in (("doc_id", texts), ("item_id", items))
+    ]
+    found = decontamination.benchmark_overlaps(*tables).collect()
+    assert expected and sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
+
+
+def test_equal_keys_alone_remove_no_line(documents, texts, monkeypatch):
+    """With keys that often collide, every removed line still has a near or equal original."""
+    variants = lines._variants
+
+    def weak(words):
+        return F.transform(
+            variants(words), lambda v: F.struct(v["kind"].alias("kind"), F.pmod(v["key"], F.lit(5)).alias("key"))
+        )
+
+    monkeypatch.setattr(lines, "_variants", weak)
+
+    def words(doc, line):
+        return tuple(WORD.findall(texts[doc].split("\n")[line]))
+
+    found = [(words(*r[:2]), words(*r[2:])) for r in lines.repeated_lines(documents).collect()]
+    assert found and all(a == b or _near(a, b) for a, b in found)
+
+
 def test_repeated_lines(documents, nothing, texts):
     seen: list[tuple[tuple[int, int], tuple[str, ...]]] = []
     expected = {}
@@ -267,6 +323,18 @@ def test_mixture_shares(spark, nothing):
     assert mixing.mixed_documents(nothing, levels).collect() == []
 
 
+def test_unlisted_languages_share_one_weight(spark):
+    rows = [(i, "abcd" * 100, "en" if i % 2 else f"x{i % 120}", "web") for i in range(2400)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    mixed = mixing.mixed_documents(
+        documents, jobs.source_tree(), weights=jobs.source_weights(), budget_share=0.5
+    )
+    used = {r.language: r.n for r in mixed.groupBy("language").agg(F.sum("uses").alias("n")).collect()}
+    others = [n for language, n in used.items() if language != "en"]
+    assert len(others) == 60 and max(others) - min(others) <= 1
+    assert used["en"] == pytest.approx(1200 * 0.55 / 0.6, abs=2)
+
+
 def test_production_mixture_uses_every_language(spark):
     languages = ["en", "de", "fr", "es", "it", None]
     rows = [(i, "abcd" * 100, languages[i % 6], "web") for i in range(600)]
