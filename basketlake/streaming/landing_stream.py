@@ -69,12 +69,21 @@ LANDED_LINES_SCHEMA = T.StructType(
         T.StructField("reordered", T.IntegerType()),
         T.StructField("source_set", T.StringType()),
         T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+LANDED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("data_rows", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
     ]
 )
 STATUS_TABLE = "_file_status"
 # Event-time lateness allowed for daily order counts: three days, and one second more so
 # that a file exactly three days behind the newest day still counts (day granularity).
 DAILY_WATERMARK_DELAY = "3 days 1 second"
+MULTIPLE_STATEFUL_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 class Layout:
@@ -98,6 +107,10 @@ class Layout:
     def landed_lines(self) -> str:
         return f"{self.root}/landed/order_lines"
 
+    @property
+    def landed_order_files(self) -> str:
+        return f"{self.root}/landed/order_files"
+
     def result(self, name: str) -> str:
         return f"{self.root}/results/{name}"
 
@@ -143,7 +156,8 @@ def ingest_batch(layout: Layout, batch: DataFrame, batch_id: int) -> None:
         for contract, split in ((PRIOR_LINES, "prior"), (TRAIN_LINES, "train")):
             typed = conform.tag_split(
                 conform.typed_order_lines(
-                    landing.accepted_rows(lines, verdicts, contract), keep=("file_path",)
+                    landing.accepted_rows(lines, verdicts, contract),
+                    keep=("file_path", "landed_at"),
                 ),
                 split,
             )
@@ -155,6 +169,10 @@ def ingest_batch(layout: Layout, batch: DataFrame, batch_id: int) -> None:
 
         writes["landed_orders"] = lambda: hand_on(orders, layout.landed_orders)
         writes["landed_lines"] = lambda: hand_on(order_lines, layout.landed_lines)
+        order_files = verdicts.where(F.col("accepted") & (F.col("file_name") == ORDERS.file_name))
+        writes["landed_order_files"] = lambda: hand_on(
+            order_files.select(*LANDED_FILES_SCHEMA.fieldNames()), layout.landed_order_files
+        )
         tables.run_concurrently(writes)
         status = landing.file_status(verdicts).join(
             verdicts.select("file_path", "landed_at"), "file_path"
@@ -350,27 +368,35 @@ def event_day(file_path) -> F.Column:
 def start_daily_order_counts(spark: SparkSession, layout: Layout) -> StreamingQuery:
     """Orders delivered per drop day behind an event-time watermark.
 
-    The watermark trails the newest delivery day by three days; rows of a file whose
-    day is older than that when it arrives are dropped as late, and the state of a day
-    is removed once the watermark passes it. Counts are upserted per micro-batch. Files are
-    taken one at a time, as the watermark moves only between micro-batches.
+    The watermark trails the newest delivery day by three days; a file whose day is older
+    than that when it arrives is dropped as late, and the state of a day is removed once
+    the watermark passes it. Every accepted file counts with its data rows, so one that
+    holds only a header moves the watermark too. Counts are upserted per micro-batch. Files
+    are taken one at a time, as the watermark moves only between micro-batches.
     """
     daily = (
-        _landed(spark, layout.landed_orders, LANDED_ORDERS_SCHEMA, files_per_trigger=1)
+        _landed(spark, layout.landed_order_files, LANDED_FILES_SCHEMA, files_per_trigger=1)
         .withColumn("event_day", event_day(F.col("file_path")))
         .withColumn("event_time", F.col("event_day").cast("timestamp"))
         .withWatermark("event_time", DAILY_WATERMARK_DELAY)
         .groupBy("event_time", "event_day")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("data_rows").alias("orders"))
         .select("event_day", "orders")
     )
-    return (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(layout.result("daily_orders")))
-        .option("checkpointLocation", layout.checkpoint("daily_orders"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    # With several stateful operators allowed, Spark drops late rows by the watermark of one
+    # batch earlier, so a late file right after the newest one would count.
+    before = spark.conf.get(MULTIPLE_STATEFUL_CONF, "true")
+    spark.conf.set(MULTIPLE_STATEFUL_CONF, "false")
+    try:
+        return (
+            daily.writeStream.outputMode("update")
+            .foreachBatch(_append_updates(layout.result("daily_orders")))
+            .option("checkpointLocation", layout.checkpoint("daily_orders"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(MULTIPLE_STATEFUL_CONF, before)
 
 
 def late_order_files(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -396,11 +422,81 @@ def late_order_files(spark: SparkSession, layout: Layout) -> DataFrame:
     return late.groupBy("event_day").agg(F.count(F.lit(1)).alias("late_files"))
 
 
+ORDER_BASKETS_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_path", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("order_number", T.IntegerType()),
+        T.StructField("products", T.ArrayType(T.LongType())),
+        T.StructField("lines", T.LongType()),
+        T.StructField("completed_at", T.TimestampType()),
+    ]
+)
+
+
+def start_order_baskets(spark: SparkSession, layout: Layout) -> StreamingQuery:
+    """Delivered orders completed with the products of their drop, whichever arrives first.
+
+    Order rows and line rows become one stream, and the state of each order in a drop is a
+    combination of both that does not depend on their order: the last row of the order, the
+    distinct products, the number of lines and the latest arrival. State is kept for
+    good, since lines may come any number of days late. Lines whose order has not arrived yet
+    wait in the result table without an order row; :func:`order_baskets` leaves them out.
+    """
+    drop = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1).alias("drop_path")
+    order = F.struct("line_number", "user_id", "order_number").alias("order")
+    orders = _landed(spark, layout.landed_orders, LANDED_ORDERS_SCHEMA).select(
+        drop, "order_id", "landed_at", order, F.lit(None).cast("bigint").alias("product_id"), F.lit(0).alias("line")
+    )
+    lines = _landed(spark, layout.landed_lines, LANDED_LINES_SCHEMA).select(
+        drop,
+        "order_id",
+        "landed_at",
+        F.lit(None).cast("struct<line_number:bigint,user_id:bigint,order_number:int>").alias("order"),
+        "product_id",
+        F.lit(1).alias("line"),
+    )
+    baskets = (
+        orders.unionByName(lines)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("drop_path", "order_id")
+        .agg(
+            F.max("order").alias("order"),
+            F.sort_array(F.collect_set("product_id")).alias("products"),
+            F.sum("line").alias("lines"),
+            F.max("landed_at").alias("completed_at"),
+        )
+    )
+    return (
+        baskets.writeStream.outputMode("update")
+        .foreachBatch(_append_updates(layout.result("order_baskets")))
+        .option("checkpointLocation", layout.checkpoint("order_baskets"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def order_baskets(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Orders with their products as far as both have arrived."""
+    stored = T.StructType(
+        [
+            *ORDER_BASKETS_SCHEMA.fields[:2],
+            T.StructField("order", T.StructType([LANDED_ORDERS_SCHEMA[c] for c in ("line_number", "user_id", "order_number")])),
+            *ORDER_BASKETS_SCHEMA.fields[4:],
+        ]
+    )
+    rows = latest_rows(spark, layout.result("order_baskets"), ["drop_path", "order_id"], stored)
+    rows = rows.where(F.col("order").isNotNull())
+    return rows.select("*", "order.*").select(*ORDER_BASKETS_SCHEMA.fieldNames())
+
+
 AGGREGATIONS = (
     start_temporal_volume,
     start_orders_latest,
     start_product_line_counts,
     start_daily_order_counts,
+    start_order_baskets,
 )
 
 

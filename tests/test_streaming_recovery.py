@@ -80,3 +80,30 @@ def test_ingest_survives_a_failure_mid_batch(spark, tmp_path, monkeypatch):
     assert sorted((r.order_id, r.versions) for r in latest.collect()) == [(1, 1), (2, 1), (3, 1), (4, 1)]
     volume = ls.result(spark, layout, "temporal_volume", "order_dow int, order_hour_of_day int, order_count bigint")
     assert sum(r.order_count for r in volume.collect()) == 4
+
+
+LINES_HEADER = "order_id,product_id,add_to_cart_order,reordered"
+# Made-up drops: lines before and after their order, one order without lines, lines without an order.
+DROPS = [
+    ("landing/2026-03-01/drop_1/orders.csv", [HEADER, "1,10,prior,1,0,8,", "2,10,prior,2,3,9,7.0", "1,10,prior,3,0,8,"]),
+    ("landing/2026-03-01/drop_1/order_products__prior.csv", [LINES_HEADER, "1,7,1,0", "1,5,2,0", "1,5,3,0", "9,5,1,0"]),
+    ("landing/2026-03-09/drop_2/orders.csv", [HEADER]),
+    ("landing/2026-03-02/drop_3/orders.csv", [HEADER, "1,10,train,4,2,2,"]),
+]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (1, 2, 0, 3)])
+def test_baskets_do_not_depend_on_arrival_and_empty_files_move_the_watermark(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(f"{__name__}.DELIVERIES", [DROPS[i] for i in order])
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    layout = ls.Layout(str(tmp_path / "lake"))
+    for i in range(len(DROPS)):
+        _deliver(incoming, i)
+        if i in (1, 3):  # the streams stop in between and resume
+            ls.run_all(spark, incoming, layout, 1, (ls.start_order_baskets, ls.start_daily_order_counts))
+    found = {(r.drop_path[-1], r.order_id): (r.order_number, r.products, r.lines) for r in ls.order_baskets(spark, layout).collect()}
+    assert found == {("1", 1): (3, [5, 7], 3), ("1", 2): (2, [], 0), ("3", 1): (4, [], 0)}
+    daily = {str(r.event_day): r.orders for r in ls.result(spark, layout, "daily_orders", ls.DAILY_SCHEMA).collect()}
+    late = {str(r.event_day) for r in ls.late_order_files(spark, layout).collect()}
+    assert daily["2026-03-09"] == 0 and "2026-03-02" in late and "2026-03-02" not in daily
