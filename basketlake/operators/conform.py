@@ -149,3 +149,45 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
 def split_counts(order_lines: DataFrame) -> DataFrame:
     """Rows of the combined line table per ``source_set``."""
     return order_lines.groupBy("source_set").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def resolved(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the other columns of ``lookup`` by ``key``, and whether it was found as ``_<name>``.
+
+    A key is found if exactly one distinct row of ``lookup`` has it, so no row of ``rows`` is
+    dropped or multiplied; otherwise the added columns are NULL.
+    """
+    others = [c for c in lookup.columns if c != key]
+    single = (
+        lookup.distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in others])
+        .where(F.col("_rows") == 1)
+        .select(key, *others, F.lit(True).alias(f"_{name}"))
+    )
+    return rows.join(single, key, "left")
+
+
+def order_line_facts(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Every order line with the attributes of its order, product, aisle and department.
+
+    ``unresolved`` names the lookups that failed, in alphabetical order.
+    """
+    facts = resolved(lines, orders, "order_id", "order")
+    facts = resolved(facts, products, "product_id", "product")
+    facts = resolved(facts, aisles, "aisle_id", "aisle")
+    facts = resolved(facts, departments, "department_id", "department")
+    names = ("aisle", "department", "order", "product")
+    failed = F.array(*[F.when(F.col(f"_{n}").isNull(), F.lit(n)) for n in names])
+    return facts.select(
+        *lines.columns,
+        *[c for c in orders.columns if c != "order_id"],
+        "product_name",
+        "aisle_id",
+        "aisle",
+        "department_id",
+        "department",
+        F.array_compact(failed).alias("unresolved"),
+    )
