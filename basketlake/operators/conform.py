@@ -147,8 +147,11 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
 
 
 def split_counts(order_lines: DataFrame) -> DataFrame:
-    """Rows of the combined line table per ``source_set``."""
-    return order_lines.groupBy("source_set").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows of the combined line table per ``source_set``; a split without lines has 0."""
+    splits = (PRIOR_SPLIT, TRAIN_SPLIT)
+    counts = order_lines.agg(*[F.count_if(F.col("source_set") == s).alias(s) for s in splits])
+    rows = [F.struct(F.lit(s).alias("source_set"), F.col(s).alias("rows")) for s in splits]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def resolved(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:

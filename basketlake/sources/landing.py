@@ -124,8 +124,8 @@ def file_verdicts(lines: DataFrame, *, check_numeric: bool = True) -> DataFrame:
     """One row per delivered file with its contract verdict.
 
     Columns: ``file_path, drop_path, file_name, table_name, landed_at, header_ok,
-    data_rows, accepted``. A file is rejected when its header differs from the
-    contract (names, order, case), when a data line has the wrong field count, or
+    header_usable, data_rows, accepted``. A file is rejected when its header differs from
+    the contract (names, order, case; ``header_usable`` ignores case), when a data line has the wrong field count, or
     (with ``check_numeric``) when a numeric field is not plain decimal text.
     """
     files = lines.groupBy("file_path", "drop_path", "file_name").agg(
@@ -140,7 +140,9 @@ def file_verdicts(lines: DataFrame, *, check_numeric: bool = True) -> DataFrame:
     per_file = data.groupBy("file_path", "file_name").agg(
         F.count(F.lit(1)).alias("data_rows"), F.count_if(bad).alias("bad_lines")
     )
-    header_ok = F.coalesce(F.col("header") == expected_header(F.col("file_name")), F.lit(False))
+    expected = expected_header(F.col("file_name"))
+    header_ok = F.coalesce(F.col("header") == expected, F.lit(False))
+    header_usable = F.coalesce(F.lower("header") == F.lower(expected), F.lit(False))
     joined = files.join(per_file, ["file_path", "file_name"], "left")
     return joined.select(
         "file_path",
@@ -149,11 +151,36 @@ def file_verdicts(lines: DataFrame, *, check_numeric: bool = True) -> DataFrame:
         table_name_of(F.col("file_name")).alias("table_name"),
         "landed_at",
         header_ok.alias("header_ok"),
+        header_usable.alias("header_usable"),
         F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
         (header_ok & (F.coalesce("bad_lines", F.lit(0)) == 0)).alias("accepted"),
     )
 
 
+def rejected_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Data lines of rejected files, each with the reason that it cannot be used.
+
+    Columns: ``file_path, table_name, line_number, reason, fields, line``. ``reason`` is
+    ``header`` for all lines of a file whose header names other columns (another case is
+    harmless), else ``field_count`` or ``not_numeric``; it is NULL for a good line, which
+    alone has ``fields``.
+    """
+    rejected = verdicts.where(~F.col("accepted")).select("file_path", "table_name", "header_usable")
+    reason = (
+        F.when(~F.col("header_usable"), F.lit("header"))
+        .when(~F.col("width_ok"), F.lit("field_count"))
+        .when(~F.col("numeric_ok"), F.lit("not_numeric"))
+    )
+    return data_lines(lines).join(rejected, "file_path").select(
+        "file_path",
+        "table_name",
+        "line_number",
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.col("fields")).alias("fields"),
+        F.col("text").alias("line"),
+    )
+
+
 def file_status(verdicts: DataFrame) -> DataFrame:
     """``file_path, table_name, status, data_rows`` from :func:`file_verdicts`."""
     return verdicts.select(
