@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from basketlake.llm.words import mix, text_slices, word_hashes
 WINDOW = 13
 MAX_CHANGED = 2
 MASKS = ((0, 3, 6, 9, 12), (1, 4, 7, 10), (2, 5, 8, 11))
-MIN_ITEM_WORDS = 5
+#: Items with fewer words are too common in prose and match whole lines only.
+LINE_ITEM_WORDS = 5
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 22
 
@@ -48,7 +50,7 @@ class Items:
     """Word hashes of benchmark items with a sorted table of their seeds.
 
     Items shorter than the window are one seed of their whole length and must match
-    without a change.
+    without a change; the shortest must also be a whole line.
     """
 
     def __init__(self, rows: list[tuple[int, bytes]]):
@@ -57,8 +59,9 @@ class Items:
         self.words, _, self.first = word_hashes(texts)
         self.tables = {}
         sizes = np.diff(self.first)
+        self.match_lines = bool(np.any((sizes > 0) & (sizes < LINE_ITEM_WORDS)))
         spans = {WINDOW: MASKS}
-        for size in np.unique(sizes[(sizes >= MIN_ITEM_WORDS) & (sizes < WINDOW)]).tolist():
+        for size in np.unique(sizes[(sizes > 0) & (sizes < WINDOW)]).tolist():
             spans[size] = (tuple(range(size)),)
         for span, masks in spans.items():
             fits = sizes >= WINDOW if span == WINDOW else sizes == span
@@ -105,6 +108,19 @@ def overlap(equal: np.ndarray, span: int, changed: int) -> tuple[int, int] | Non
     return int(starts[best]), int(ends[best])
 
 
+def line_starts(texts: pa.Array) -> np.ndarray:
+    """First word of each line that has a word, over all texts, and the number of words."""
+    lines = pc.split_pattern(texts, b"\n").flatten()
+    return np.unique(word_hashes(lines)[2])
+
+
+def are_lines(starts: np.ndarray, place: np.ndarray, span: int) -> np.ndarray:
+    """Whether the ``span`` words from each place on are all words of one line."""
+    line = np.searchsorted(starts, place)
+    following = starts[np.minimum(line + 1, len(starts) - 1)]
+    return (starts[line] == place) & (following == place + span)
+
+
 def _scan(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: Items = shared.value
@@ -112,7 +128,11 @@ def _scan(shared) -> Callable:
             hashes, _, first = word_hashes(batch.column("text"))
             docs = batch.column("doc_id")
             found: dict[tuple[int, int], tuple] = {}
+            starts = line_starts(batch.column("text")) if items.match_lines else None
             for span, place, word, item in items.hits(hashes):
+                if span < LINE_ITEM_WORDS:
+                    whole = are_lines(starts, place, span)
+                    place, word, item = place[whole], word[whole], item[whole]
                 row = np.searchsorted(first, place, side="right") - 1
                 lines = np.stack([row, item, place - word], axis=1)[place + span <= first[row + 1]]
                 for r, i, shift in np.unique(lines, axis=0).tolist() if len(lines) else ():
@@ -170,12 +190,14 @@ def benchmark_overlaps(
     """One row for each document and benchmark item that share a passage.
 
     A passage is 13 consecutive words of which at most two were changed (A-Z
-    lower-cased), or a whole item of 5 to 12 words. Returns where the passage with the most equal words starts
-    in the document and in the item, its length, the number of equal words and their
-    share of the item. Documents without a row are clean.
-
-    Missing texts match nothing; items without an id or with fewer than 5 words are
-    ignored. Repeated rows come back repeated. Empty tables give an empty result.
+    lower-cased), a whole item of 5 to 12 words, or a line that equals a shorter item.
+    Returns where the passage with the most equal words starts in the document and in the
+    item, its length, the number of equal words and their share of the item. Documents
+    without a row are clean.
+
+    Missing texts match nothing; items without an id or a word are ignored. Repeated rows
+    come back repeated, empty tables give an empty result, and texts of any length are
+    searched whole.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna()

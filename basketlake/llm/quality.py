@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
 Basic statistics come from built-in functions over the whole text. For every measure a
-mergeable quantile sketch is kept for each language and source; small groups use the
-merged sketch of their language, or of all documents. A document is rejected when a
+mergeable quantile sketch is kept for each language and source; the merged sketches of
+languages and of all documents steady the limits of small groups. A document is rejected when a
 measure lies far outside the usual range of its group.
 """
 
@@ -118,12 +118,13 @@ def _measures(rows: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_limits(rows: DataFrame, *, min_group: int = 200, reach: float = 3.0) -> DataFrame:
+def adaptive_limits(rows: DataFrame, *, parent_weight: int = 20, reach: float = 3.0) -> DataFrame:
     """Upper limit of each measure for each ``lang`` and ``source``.
 
     The limit lies ``reach`` times the range between the first and third quartile above
-    the third quartile. Groups with fewer than ``min_group`` documents use the merged
-    sketches of their language, or those of all documents.
+    the third quartile. The limit of all documents counts in that of a language like
+    ``parent_weight`` more documents, and the language's likewise in that of its sources,
+    so that small groups follow the larger ones and limits change smoothly with size.
     """
     leaves = rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
@@ -137,14 +138,17 @@ def adaptive_limits(rows: DataFrame, *, min_group: int = 200, reach: float = 3.0
     )
 
     def limit(measure: str, least: float) -> Column:
-        sketch = (
-            F.when(F.col("leaf.n") >= min_group, F.col(f"leaf.{measure}"))
-            .when(F.col("language.n") >= min_group, F.col(f"language.{measure}"))
-            .otherwise(F.col(f"whole.{measure}"))
-        )
-        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
-        return (high + reach * F.greatest(high - low, F.lit(least))).alias(f"{measure}_limit")
+        def own(level: str) -> Column:
+            sketch = F.col(f"{level}.{measure}")
+            filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
+            low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
+            return high + reach * F.greatest(high - low, F.lit(least))
+
+        def blended(level: str, parent: Column) -> Column:
+            n = F.col(f"{level}.n")
+            return F.coalesce((n * own(level) + parent_weight * parent) / (n + parent_weight), parent)
+
+        return blended("leaf", blended("language", own("whole"))).alias(f"{measure}_limit")
 
     return joined.select("leaf.lang", "leaf.source", *[limit(m, w) for m, w in MEASURES.items()])
 
@@ -159,10 +163,12 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
     Only ``doc_id``, ``text``, ``lang`` and ``source`` are read. A missing text counts as
     empty and fails; a missing language or source forms a group of its own. Repeated rows
-    come back repeated, and an empty table gives an empty result.
+    come back repeated, and an empty table gives an empty result. Texts of any length are
+    read whole. Sketches are random samples: the limits are fixed once per call, and those
+    of another call can differ slightly.
     """
     rows = _measures(settled(text_statistics(documents)))
-    limits = adaptive_limits(rows).alias("limits")
+    limits = settled(adaptive_limits(rows)).alias("limits")
     joined = rows.alias("rows").join(
         limits,
         F.col("rows.lang").eqNullSafe(F.col("limits.lang"))

@@ -218,6 +218,46 @@ def test_benchmark_overlaps(spark, nothing):
     assert decontamination.benchmark_overlaps(documents, benchmark.limit(0)).collect() == []
 
 
+def test_shortest_items_match_whole_lines(spark):
+    documents = spark.createDataFrame(
+        [
+            (1, "Intro\n\n  Forty  two \nend"),
+            (2, "the answer is forty two\nforty two times"),
+            (3, "forty two"),
+            (4, "forty\ntwo"),
+            (5, "so\nForty"),
+            (6, None),
+            (7, "\n"),
+        ],
+        "doc_id int, text string",
+    )
+    benchmark = spark.createDataFrame([(1, "forty two"), (2, "forty"), (3, " ")], "item_id int, text string")
+    found = decontamination.benchmark_overlaps(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.doc_word, r.n_words) for r in found) == [
+        (1, 1, 1, 2),
+        (3, 1, 0, 2),
+        (4, 2, 0, 1),
+        (5, 2, 1, 1),
+    ]
+
+
+def test_limits_change_smoothly_with_the_size_of_a_source(spark):
+    """A source of one more document moves its limit by little, at any size."""
+
+    def limit(n: int) -> float:
+        share = F.when(F.col("id") < n, 0.5).otherwise(0.0)
+        rows = spark.range(n + 1000).select(
+            F.lit("en").alias("lang"),
+            F.when(F.col("id") < n, "small").otherwise("large").alias("source"),
+            *[share.alias(m) for m in quality.MEASURES],
+        )
+        return quality.adaptive_limits(rows).where("source = 'small'").first().symbol_share_limit
+
+    limits = [limit(n) for n in (1, 199, 200, 201, 900)]
+    assert limits == sorted(limits) and limits[0] < 0.06 and limits[-1] > 0.4
+    assert limits[3] - limits[1] < 0.01
+
+
 def test_separate_passages_are_not_joined():
     equal = np.array([1] * 13 + [0] * 74 + [1] * 14 + [0] * 5)
     assert decontamination.overlap(equal, 13, 2) == (85, 103)
