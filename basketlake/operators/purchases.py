@@ -17,17 +17,17 @@ from basketlake.operators.sequences import totals_before
 GAP_DAYS = (0, 30)
 
 
-def consistent_orders(orders: DataFrame) -> DataFrame:
+def consistent_orders(orders: DataFrame, *also: str) -> DataFrame:
     """``order_id, user_id, order_number, gap`` of orders whose rows all agree in these.
 
-    NULL equals NULL and NaN equals NaN; orders without a customer are left out.
+    ``also`` names more columns to agree in and to return. NULL equals NULL and NaN equals NaN; orders without a customer are left out.
     """
     rows = orders.select(
-        "order_id", "user_id", "order_number", F.col("days_since_prior_order").alias("gap")
+        "order_id", "user_id", "order_number", F.col("days_since_prior_order").alias("gap"), *also
     ).distinct()
     merged = rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        *[F.max(c).alias(c) for c in ("user_id", "order_number", "gap")],
+        *[F.max(c).alias(c) for c in ("user_id", "order_number", "gap", *also)],
     )
     return merged.where("versions = 1 and user_id is not null").drop("versions")
 
@@ -212,3 +212,60 @@ def experiment_readout(customers: DataFrame, treated: Column) -> DataFrame:
         (F.col("treatment_mean") - F.col("control_mean")).alias("difference"),
         "standard_error",
     )
+
+
+def first_basket_effect(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Later orders of customers whose first basket had a department, against similar ones.
+
+    Customers are compared within groups of equal first basket size and weekday, which need
+    two customers on each side. The adjusted difference weighs the groups by their treated
+    customers. Only treated customers are counted per department: the others are what
+    is left of their group, and all sums are exact.
+    """
+    kept = consistent_orders(orders, "order_dow")
+    customers = kept.groupBy("user_id").agg(
+        F.min(F.when(F.col("order_number") == 1, F.col("order_id"))).alias("order_id"),
+        F.count_if(F.col("order_number") > 1).cast("decimal(38,0)").alias("y"),
+    )
+    first = customers.where("order_id is not null").join(kept.select("order_id", "order_dow"), "order_id")
+    bought = lines.where("product_id is not null").select("order_id", "product_id").distinct()
+    baskets = (
+        bought.join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("size"), F.collect_set("department_id").alias("departments"))
+    )
+    first = first.join(baskets, "order_id")
+    sums = [F.count(F.lit(1)), F.sum("y"), F.sum(F.col("y") * F.col("y"))]
+
+    def named(side: str) -> list[Column]:
+        return [s.cast("decimal(38,0)").alias(f"{c}{side}") for s, c in zip(sums, ("n", "s", "q"), strict=True)]
+
+    group = ["size", "order_dow"]
+    everyone = first.groupBy(*group).agg(*named(""))
+    treated = (
+        first.select(*group, "y", F.explode("departments").alias("department_id"))
+        .groupBy("department_id", *group)
+        .agg(*named("1"))
+    )
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"e.{c}")) for c in group]
+    sides = treated.alias("t").join(everyone.alias("e"), same[0] & same[1])
+    sides = sides.select(
+        "department_id", "n1", "s1", "q1", *[(F.col(c) - F.col(f"{c}1")).alias(f"{c}0") for c in ("n", "s", "q")]
+    ).where("n1 > 1 and n0 > 1")
+
+    def mean(i: int) -> Column:
+        return F.col(f"s{i}").cast("double") / F.col(f"n{i}")
+
+    def squared_error(i: int) -> Column:
+        n, s, q = (F.col(f"{c}{i}") for c in "nsq")
+        return (n * q - s * s).cast("double") / (n * n).cast("double") / (n - 1).cast("double")
+
+    n1 = F.col("n1").cast("double")
+    total = {c: F.sum(c).cast("double") for c in ("n1", "s1", "n0", "s0")}
+    return sides.groupBy("department_id").agg(
+        F.sum("n1").cast("bigint").alias("treated"),
+        F.sum("n0").cast("bigint").alias("untreated"),
+        (total["s1"] / total["n1"] - total["s0"] / total["n0"]).alias("plain_difference"),
+        (F.sum(n1 * (mean(1) - mean(0))) / total["n1"]).alias("adjusted_difference"),
+        (F.sqrt(F.sum(n1 * n1 * (squared_error(1) + squared_error(0)))) / total["n1"]).alias("standard_error"),
+    )

@@ -29,3 +29,10 @@ def reorder_interval_by_product(spark: SparkSession, data_dir: str) -> DataFrame
     """Typical orders and days between a customer's purchases of each product."""
     ex = Extracts(spark, data_dir)
     return purchases.reorder_intervals(ex.orders, ex.prior_lines)
+
+
+def first_basket_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, whether customers who start with it place more later orders."""
+    ex = Extracts(spark, data_dir)
+    lines = conform.order_lines_union(ex.prior_lines, ex.train_lines)
+    return purchases.first_basket_effect(ex.orders, lines, ex.products)

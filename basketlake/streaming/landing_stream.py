@@ -221,7 +221,7 @@ def _replace_result(location: str):
     return write
 
 
-def _append_updates(location: str):
+def store_updates(location: str):
     """foreachBatch sink appending the keys a batch updated, once per batch id.
 
     Update-mode aggregations emit the new state of every key a batch touched. Each
@@ -238,7 +238,7 @@ def _append_updates(location: str):
 
 def latest_rows(spark: SparkSession, location: str, keys: list[str], schema: T.StructType):
     """Newest stored row per key of an append-updates table (NULL keys are one group)."""
-    stored = schema.add(T.StructField("_batch", T.LongType()))
+    stored = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
     parts = tables.read_batches(spark, location, stored)
     values = [c for c in schema.fieldNames() if c not in keys and c != "_batch"]
     newest = parts.groupBy(*keys).agg(F.max(F.struct("_batch", *values)).alias("_v"))
@@ -304,7 +304,7 @@ def start_orders_latest(spark: SparkSession, layout: Layout) -> StreamingQuery:
     )
     return (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(layout.result("orders_latest")))
+        .foreachBatch(store_updates(layout.result("orders_latest")))
         .option("checkpointLocation", layout.checkpoint("orders_latest"))
         .trigger(availableNow=True)
         .start()
@@ -343,12 +343,12 @@ def start_product_line_counts(spark: SparkSession, layout: Layout) -> list[Strea
     )
     return [
         line_counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(layout.result("product_lines")))
+        .foreachBatch(store_updates(layout.result("product_lines")))
         .option("checkpointLocation", layout.checkpoint("product_lines"))
         .trigger(availableNow=True)
         .start(),
         order_counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(layout.result("product_orders")))
+        .foreachBatch(store_updates(layout.result("product_orders")))
         .option("checkpointLocation", layout.checkpoint("product_orders"))
         .trigger(availableNow=True)
         .start(),
@@ -390,7 +390,7 @@ def start_daily_order_counts(spark: SparkSession, layout: Layout) -> StreamingQu
     try:
         return (
             daily.writeStream.outputMode("update")
-            .foreachBatch(_append_updates(layout.result("daily_orders")))
+            .foreachBatch(store_updates(layout.result("daily_orders")))
             .option("checkpointLocation", layout.checkpoint("daily_orders"))
             .trigger(availableNow=True)
             .start()
@@ -422,6 +422,23 @@ def late_order_files(spark: SparkSession, layout: Layout) -> DataFrame:
     return late.groupBy("event_day").agg(F.count(F.lit(1)).alias("late_files"))
 
 
+def daily_order_counts(spark: SparkSession, layout: Layout) -> DataFrame:
+    """``event_day, orders, late_files, closed`` of every delivery day seen so far.
+
+    The count of a closed day is final: the newest day is over three days ahead, so whatever
+    still arrives for it is late. Other days may grow.
+    """
+    counts = latest_rows(spark, layout.result("daily_orders"), ["event_day"], DAILY_SCHEMA)
+    days = counts.join(late_order_files(spark, layout), "event_day", "full")
+    newest = days.agg(F.max("event_day").alias("newest"))
+    return days.join(F.broadcast(newest)).select(
+        "event_day",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("late_files", F.lit(0)).cast("bigint").alias("late_files"),
+        (F.col("event_day") < F.date_sub("newest", 3)).alias("closed"),
+    )
+
+
 ORDER_BASKETS_SCHEMA = T.StructType(
     [
         T.StructField("drop_path", T.StringType()),
@@ -470,7 +487,7 @@ def start_order_baskets(spark: SparkSession, layout: Layout) -> StreamingQuery:
     )
     return (
         baskets.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(layout.result("order_baskets")))
+        .foreachBatch(store_updates(layout.result("order_baskets")))
         .option("checkpointLocation", layout.checkpoint("order_baskets"))
         .trigger(availableNow=True)
         .start()
