@@ -228,7 +228,8 @@ def first_basket_effect(orders: DataFrame, lines: DataFrame, products: DataFrame
         F.count_if(F.col("order_number") > 1).cast("decimal(38,0)").alias("y"),
     )
     first = customers.where("order_id is not null").join(kept.select("order_id", "order_dow"), "order_id")
-    bought = lines.where("product_id is not null").select("order_id", "product_id").distinct()
+    bought = lines.where("product_id is not null").select("order_id", "product_id")
+    bought = bought.join(first.select("order_id"), "order_id", "left_semi").distinct()
     baskets = (
         bought.join(products.select("product_id", "department_id"), "product_id", "left")
         .groupBy("order_id")
