@@ -107,3 +107,20 @@ def test_baskets_do_not_depend_on_arrival_and_empty_files_move_the_watermark(spa
     daily = {str(r.event_day): r.orders for r in ls.result(spark, layout, "daily_orders", ls.DAILY_SCHEMA).collect()}
     late = {str(r.event_day) for r in ls.late_order_files(spark, layout).collect()}
     assert daily["2026-03-09"] == 0 and "2026-03-02" in late and "2026-03-02" not in daily
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 10])
+def test_late_files_are_found_however_files_fall_into_batches(spark, tmp_path, monkeypatch, files_per_trigger):
+    # Made-up order files: the second is late for the first, the third is just in time.
+    days = ["2026-03-09", "2026-03-05", "2026-03-06", "2026-03-10", "2026-03-06"]
+    files = [(f"landing/{day}/drop_{i}/orders.csv", [HEADER, f"{i},10,prior,1,0,8,"]) for i, day in enumerate(days)]
+    monkeypatch.setattr(f"{__name__}.DELIVERIES", files)
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    layout = ls.Layout(str(tmp_path / "lake"))
+    for i in range(len(files)):
+        _deliver(incoming, i)
+        if i in (2, 4):  # the streams stop in between and resume
+            ls.run_all(spark, incoming, layout, files_per_trigger, (ls.start_daily_order_counts,))
+    counts = {str(r.event_day): (r.orders, r.late_files) for r in ls.daily_order_counts(spark, layout).collect()}
+    assert counts == {"2026-03-09": (1, 0), "2026-03-05": (0, 1), "2026-03-06": (1, 1), "2026-03-10": (1, 0)}
