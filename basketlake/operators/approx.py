@@ -20,9 +20,13 @@ BASKET_SIZE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def approx_distinct_per_key(
     df: DataFrame, key: str, column: str, *, rsd: float = 0.03, alias: str = "approx_distinct"
 ) -> DataFrame:
-    """Estimated distinct non-NULL ``column`` values per ``key`` (never below 1)."""
+    """Estimated distinct non-NULL ``column`` values per ``key`` (never below 1).
+
+    Rows are moved to their key first. A task then holds one sketch for each of its own
+    keys, not one for nearly every key that its part of the input happens to mention.
+    """
     est = F.approx_count_distinct(column, rsd).alias("_est")
-    return df.groupBy(key).agg(est).select(
+    return df.select(key, column).repartition(key).groupBy(key).agg(est).select(
         key, F.greatest(F.col("_est"), F.lit(1)).cast("bigint").alias(alias)
     )
 

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from basketlake.operators import baskets
+from basketlake.operators import approx, baskets
 from basketlake.plans import mining
 
 
@@ -177,3 +177,11 @@ def test_pair_counts_with_large_baskets_match_brute_force(spark, block):
         for r in baskets.pair_counts(df, 20, block=block).collect()
     }
     assert got == expected
+
+
+def test_distinct_estimates_keep_sketches_with_their_keys(spark):
+    rows = spark.range(1000).selectExpr("id % 50 as owner", "id % 7 as item")
+    found = approx.approx_distinct_per_key(rows, "owner", "item")
+    assert {r.approx_distinct for r in found.collect()} == {7}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
