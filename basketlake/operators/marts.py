@@ -90,10 +90,13 @@ def pair_aggregates(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
 
     Both the customer-behaviour and the reorder-features marts are built from this
     one aggregate, so the lines are shuffled once for both. NULL customers and
-    products form their own groups; an order listed twice joins its lines twice.
+    products form their own groups; an order listed twice joins its lines twice. Most pairs
+    have a line or two, so the lines are moved as they are: partial sums would be wider.
     """
-    joined = lines_with_orders(orders, prior_lines)
-    return joined.groupBy("user_id", "product_id").agg(
+    joined = lines_with_orders(orders, prior_lines).select(
+        "user_id", "product_id", "reordered", "add_to_cart_order", "order_number"
+    )
+    return joined.repartition("user_id", "product_id").groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("product_id").alias("n_products"),
         F.sum("reordered").alias("sum_reordered"),
@@ -182,19 +185,28 @@ def product_performance(
     """One row per sold catalog product (per catalog row), from prior lines only.
 
     Lines are aggregated to one row per product before the join, so the join is
-    product-sized whatever the number of lines.
+    product-sized whatever the number of lines. Only the keys of the lines are moved, to
+    find the distinct orders.
     """
+    baskets = prior_lines.where("order_id is not null").select("order_id", "product_id")
+    unique = (
+        baskets.repartition("order_id")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("unique_orders"))
+    )
     metrics = prior_lines.groupBy("product_id").agg(
         F.count("order_id").alias("total_orders"),
-        F.count_distinct("order_id").alias("unique_orders"),
         F.avg("reordered").cast("double").alias("reorder_rate"),
         F.avg("add_to_cart_order").cast("double").alias("avg_cart_position"),
     )
     dims = catalog.select(
         "product_id", "product_name", "aisle_id", "aisle", "department_id", "department"
     )
-    joined = metrics.join(dims, "product_id", "inner")
-    return joined.select(*PRODUCT_PERFORMANCE_COLUMNS, build_stamp(run_timestamp))
+    joined = metrics.join(unique, "product_id", "left").join(dims, "product_id", "inner")
+    return joined.fillna(0, "unique_orders").select(
+        *PRODUCT_PERFORMANCE_COLUMNS, build_stamp(run_timestamp)
+    )
 
 
 def retention_segment(total_orders: Column, segments=RETENTION_SEGMENTS) -> Column:

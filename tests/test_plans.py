@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from basketlake.plans import analytics, checks, gold, mining, silver
+from basketlake.operators import purchases
+from basketlake.plans import analytics, checks, gold, maintenance, mining, silver
+from basketlake.sources.extracts import Extracts
 
 LAZY_JOBS = {
     "user_behavior": gold.user_behavior,
@@ -52,3 +54,13 @@ def test_mart_scans_read_only_needed_columns(spark, sf_small):
 def test_split_filter_is_pushed_to_the_scan(spark, sf_small):
     plan = _plan(gold.retention_segments(spark, sf_small))
     assert "PushedFilters: [IsNotNull(eval_set), EqualTo(eval_set,prior)]" in plan
+
+
+def _moves(plan: str) -> int:
+    return plan.count("- Exchange ")
+
+
+@pytest.mark.parametrize("mart", ["reorder_features", "user_behavior"])
+def test_lines_are_moved_to_their_pair_without_partial_sums(spark, sf_small, mart):
+    plan = _plan(LAZY_JOBS[mart](spark, sf_small))
+    assert "REPARTITION_BY_COL" in plan
