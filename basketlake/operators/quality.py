@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,9 +131,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows whose key matches no parent row; a NULL child key is an orphan."""
-    parent_keys = parent.select(*keys).distinct()
-    return child.join(parent_keys, list(keys), "left_anti")
+    """Child rows whose key matches no parent row; a NULL child key is an orphan.
+
+    The missing keys are found first, from one row per key. They are few as a rule, so the
+    child rows need not be sorted by a key that very many of them may share.
+    """
+    missing = _without_parent(child.select(*keys).distinct(), parent, keys)
+    missing = missing.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return child.join(missing, same, "left_semi")
+
+
+def _without_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return child.join(parent.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def orphan_count(
@@ -146,7 +157,7 @@ def orphan_count(
     """
     per_key = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        orphan_rows(per_key, parent, keys)
+        _without_parent(per_key, parent, keys)
         .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
         .select(F.lit(rule_name).alias("rule"), "violations")
     )

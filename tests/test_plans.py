@@ -60,6 +60,10 @@ def _moves(plan: str) -> int:
     return plan.count("- Exchange ")
 
 
+def test_orphans_are_found_from_one_row_per_key(spark, sf_small):
+    assert "LeftSemi" in _plan(checks.check_orphan_keys(spark, sf_small))
+
+
 @pytest.mark.parametrize("mart", ["reorder_features", "user_behavior"])
 def test_lines_are_moved_to_their_pair_without_partial_sums(spark, sf_small, mart):
     plan = _plan(LAZY_JOBS[mart](spark, sf_small))
