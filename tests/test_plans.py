@@ -60,6 +60,11 @@ def _moves(plan: str) -> int:
     return plan.count("- Exchange ")
 
 
+def test_reorder_flags_read_lines_once(spark, sf_small):
+    plan = _plan(analytics.reorder_flag_recompute(spark, sf_small))
+    assert plan.count("order_products_prior.parquet") == 1
+
+
 def test_orphans_are_found_from_one_row_per_key(spark, sf_small):
     assert "LeftSemi" in _plan(checks.check_orphan_keys(spark, sf_small))
 
