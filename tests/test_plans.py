@@ -65,6 +65,10 @@ def test_reorder_flags_read_lines_once(spark, sf_small):
     assert plan.count("order_products_prior.parquet") == 1
 
 
+def test_orders_per_department_and_hour_need_no_distinct_count(spark, sf_small):
+    assert "distinct" not in _plan(analytics.department_hour_volume(spark, sf_small))
+
+
 def test_orphans_are_found_from_one_row_per_key(spark, sf_small):
     assert "LeftSemi" in _plan(checks.check_orphan_keys(spark, sf_small))
 
