@@ -11,21 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.functions.parts import parts_for
 from basketlake.operators.sequences import totals_before
 
 # Days since the prior order that count as known.
 GAP_DAYS = (0, 30)
 
 
-def consistent_orders(orders: DataFrame, *also: str) -> DataFrame:
+def consistent_orders(orders: DataFrame, *also: str, parts: int | None = None) -> DataFrame:
     """``order_id, user_id, order_number, gap`` of orders whose rows all agree in these.
 
     ``also`` names more columns to agree in and to return. NULL equals NULL and NaN equals NaN; orders without a customer are left out.
+    With ``parts``, rows are moved once, to that many partitions by order, and stay there.
     """
     rows = orders.select(
         "order_id", "user_id", "order_number", F.col("days_since_prior_order").alias("gap"), *also
-    ).distinct()
-    merged = rows.groupBy("order_id").agg(
+    )
+    if parts:
+        rows = rows.repartition(parts, "order_id")
+    merged = rows.distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("versions"),
         *[F.max(c).alias(c) for c in ("user_id", "order_number", "gap", *also)],
     )
@@ -44,17 +48,22 @@ def order_history_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     orders without products. The lines of an order never change the features of that order
     or of earlier ones.
     """
-    kept = consistent_orders(orders)
-    bought = lines.where("product_id is not null").select("order_id", "product_id").distinct()
-    bought = bought.join(kept.select("order_id", "user_id", "order_number"), "order_id")
-    first = bought.groupBy("user_id", "product_id").agg(F.min("order_number").alias("first_number"))
-    baskets = (
-        bought.join(first, ["user_id", "product_id"])
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("basket_size"),
-            F.count_if(F.col("first_number").eqNullSafe(F.col("order_number"))).alias("new_products"),
-        )
+    parts = parts_for(lines)
+    kept = consistent_orders(orders, parts=parts)
+    bought = lines.where("product_id is not null and order_id is not null").select("order_id", "product_id")
+    bought = bought.repartition(parts, "order_id").distinct()
+    bought = bought.join(kept.select("order_id", "user_id", "order_number").hint("merge"), "order_id")
+    purchases = Window.partitionBy("user_id", "product_id").orderBy(F.asc_nulls_last("order_number"))
+    # Of several orders with the number of a first purchase, one stands for the product.
+    bought = bought.repartition(parts, "user_id", "product_id").select(
+        "order_id",
+        F.col("order_number").eqNullSafe(F.first("order_number").over(purchases)).alias("new"),
+        ((F.row_number().over(purchases) == 1) & F.col("order_number").isNotNull()).alias("started"),
+    )
+    baskets = bought.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("basket_size"),
+        F.count_if("new").alias("new_products"),
+        F.count_if("started").alias("started"),
     )
     rows = kept.join(baskets, "order_id", "left")
     past = ["orders", "gaps", "gap_days", "baskets", "basket_products"]
@@ -64,11 +73,8 @@ def order_history_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum(_known_gap()).alias("gap_days"),
         F.count("basket_size").alias("baskets"),
         F.sum("basket_size").alias("basket_products"),
+        F.sum("started").alias("started"),
     )
-    started = first.groupBy("user_id", F.col("first_number").alias("order_number")).agg(
-        F.count(F.lit(1)).alias("started")
-    )
-    steps = steps.join(started, ["user_id", "order_number"], "left")
     before = totals_before(steps, "user_id", ["order_number"], [*past, "started"]).select(
         "user_id", "order_number", *[f"{c}_before" for c in [*past, "started"]]
     )

@@ -77,3 +77,15 @@ def test_orphans_are_found_from_one_row_per_key(spark, sf_small):
 def test_lines_are_moved_to_their_pair_without_partial_sums(spark, sf_small, mart):
     plan = _plan(LAZY_JOBS[mart](spark, sf_small))
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_purchase_histories_read_lines_once(spark, sf_small):
+    ex = Extracts(spark, sf_small)
+    rows = purchases.order_history_features(ex.orders, ex.prior_lines).select("order_id", "basket_size", "new_products")
+    plan = _plan(rows)
+    assert plan.count("order_products_prior.parquet") == 1
+
+
+def test_consistent_orders_move_once(spark, sf_small):
+    orders = purchases.consistent_orders(Extracts(spark, sf_small).orders, parts=2)
+    assert _moves(_plan(orders)) == 1
