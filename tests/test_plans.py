@@ -89,3 +89,10 @@ def test_purchase_histories_read_lines_once(spark, sf_small):
 def test_consistent_orders_move_once(spark, sf_small):
     orders = purchases.consistent_orders(Extracts(spark, sf_small).orders, parts=2)
     assert _moves(_plan(orders)) == 1
+
+
+def test_tables_are_compared_in_one_pass(spark):
+    a, b = (spark.createDataFrame(rows, "k int, v string") for rows in ([(1, "x"), (1, "x"), (2, None)], [(1, "x"), (2, None), (3, "y")]))
+    unequal = maintenance.unequal_rows(a, b)
+    assert _moves(_plan(unequal)) == 1
+    assert sorted(map(tuple, unequal.collect())) == [(1, "x", 1), (3, "y", -1)]
