@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlake.functions.parts import parts_for
 from basketlake.operators import conform, quality
 from basketlake.operators import table_contracts as tc
 from basketlake.plans import layers
@@ -23,42 +24,54 @@ KEPT = "kept"
 LINE_KEY = ("order_id", "product_id", "source_set")
 
 
-def judged_rows(rows: DataFrame, contract: quality.TableContract, key: tuple[str, ...], key_reason: str) -> DataFrame:
+def judged_rows(
+    rows: DataFrame, contract: quality.TableContract, key: tuple[str, ...], key_reason: str, parts: int
+) -> DataFrame:
     """Distinct rows with the sorted array ``reasons`` of what speaks against each.
 
     Reasons are the broken row rules, and ``key_reason`` where several distinct rows share
     ``key`` (NULLs are equal). Rows that differ only in lineage are one row; the newest
-    lineage stays.
+    lineage stays. Rows are moved once, to ``parts`` partitions by the first column of ``key``,
+    and stay there.
     """
-    distinct = rows.groupBy(*contract.columns).agg(
+    others = [c for c in contract.columns if c not in key]
+    distinct = rows.repartition(parts, key[0]).groupBy(*key, *others).agg(
         *[F.max(c).alias(c) for c in conform.LINEAGE_COLUMNS]
     )
-    shared = (
-        distinct.groupBy(*[F.col(c).alias(f"_{c}") for c in key])
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where("_rows > 1")
-    )
-    same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    sharing = F.count(F.lit(1)).over(Window.partitionBy(*key))
     reasons = F.concat(
         quality.broken_rule_names(contract.row_rules()),
-        F.when(F.col("_rows").isNotNull(), F.array(F.lit(key_reason))).otherwise(
-            F.array().cast("array<string>")
-        ),
+        F.when(sharing > 1, F.array(F.lit(key_reason))).otherwise(F.array().cast("array<string>")),
     )
-    return distinct.join(shared, same_key, "left").select(
-        *distinct.columns, F.array_sort(reasons).alias("reasons")
+    return distinct.select(
+        *contract.columns, *conform.LINEAGE_COLUMNS, F.array_sort(reasons).alias("reasons")
     )
 
 
-def with_missing_parent(judged: DataFrame, parents: DataFrame, key: str, reason: str) -> DataFrame:
-    """Add ``reason`` to rows whose ``key`` no kept row of ``parents`` has."""
-    known = kept_rows(parents).select(F.col(key).alias("_known"))
-    reasons = F.when(F.col("_known").isNotNull(), F.col("reasons")).otherwise(
-        F.array_sort(F.array_append("reasons", F.lit(reason)))
-    )
-    return judged.join(known, judged[key] == known["_known"], "left").select(
-        *[c for c in judged.columns if c != "reasons"], reasons.alias("reasons")
+def with_reason(judged: DataFrame, applies: Column, reason: str) -> DataFrame:
+    """Add ``reason`` to the rows where ``applies`` is true."""
+    reasons = F.when(applies, F.array_sort(F.array_append("reasons", F.lit(reason)))).otherwise(
+        F.col("reasons")
     )
+    return judged.withColumn("reasons", reasons)
+
+
+def judged_lines(lines: DataFrame, orders: DataFrame, missing_products: DataFrame) -> DataFrame:
+    """Combined lines with their reasons, also where the order or product is not kept.
+
+    ``orders`` are judged, and ``missing_products`` are the product ids that lines have but no
+    kept catalog row has. These are few as a rule, so the lines need not be moved to them.
+    """
+    parts = parts_for(lines)
+    judged = judged_rows(lines, tc.SILVER_COMBINED_LINES, LINE_KEY, "unique_line_key", parts)
+    columns = judged.columns
+    known = kept_rows(orders).select(F.col("order_id").alias("_order")).repartition(parts, "_order")
+    judged = judged.join(known.hint("merge"), F.col("order_id") == F.col("_order"), "left")
+    judged = with_reason(judged, F.col("_order").isNull(), "lines_orders_fk")
+    missing = missing_products.select(F.col("product_id").alias("_missing"))
+    judged = judged.join(missing, F.col("product_id") == F.col("_missing"), "left")
+    without = F.col("product_id").isNull() | F.col("_missing").isNotNull()
+    return with_reason(judged, without, "lines_catalog_fk").select(*columns)
 
 
 def kept_rows(judged: DataFrame) -> DataFrame:
@@ -74,17 +87,20 @@ def judge_silver(candidates: dict[str, DataFrame], folder: str) -> dict[str, Dat
         tables.write_table(judged, location)
         return tables.read_table(spark, location)
 
+    def judged_by(name: str, contract: quality.TableContract, key: str, key_reason: str) -> DataFrame:
+        return judged_rows(candidates[name], contract, (key,), key_reason, parts_for(candidates[name]))
+
     parents = {
-        "orders": judged_rows(candidates["orders"], tc.SILVER_ORDERS, ("order_id",), DUPLICATE_ORDER_ID),
-        "product_catalog": judged_rows(
-            candidates["product_catalog"], tc.SILVER_CATALOG, ("product_id",), "unique_product_id"
-        ),
+        "orders": judged_by("orders", tc.SILVER_ORDERS, "order_id", DUPLICATE_ORDER_ID),
+        "product_catalog": judged_by("product_catalog", tc.SILVER_CATALOG, "product_id", "unique_product_id"),
     }
     done = tables.run_concurrently({n: (lambda n=n, d=d: store(n, d)) for n, d in parents.items()})
-    lines = judged_rows(candidates["order_products"], tc.SILVER_COMBINED_LINES, LINE_KEY, "unique_line_key")
-    lines = with_missing_parent(lines, done["orders"], "order_id", "lines_orders_fk")
-    lines = with_missing_parent(lines, done["product_catalog"], "product_id", "lines_catalog_fk")
-    return done | {"order_products": store("order_products", lines)}
+    lines = candidates["order_products"]
+    sold = lines.select("product_id").where("product_id is not null").distinct()
+    missing = sold.join(kept_rows(done["product_catalog"]), "product_id", "left_anti")
+    # Once they are stored, Spark knows how few they are and sends them to the lines.
+    missing = store("missing_products", missing)
+    return done | {"order_products": store("order_products", judged_lines(lines, done["orders"], missing))}
 
 
 def publish_clean_silver(spark: SparkSession, judged: dict[str, DataFrame], lake: str) -> None:

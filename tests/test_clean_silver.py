@@ -91,3 +91,13 @@ def test_a_failed_check_keeps_the_previous_tables(spark, tmp_path, candidates, m
     with pytest.raises(quality.DataQualityError):
         clean_silver.publish_clean_silver(spark, judged, lake)
     assert layers.read_silver(spark, lake, "orders").count() == 2
+
+
+def test_lines_are_moved_once(spark, tmp_path, candidates, monkeypatch):
+    monkeypatch.setattr(clean_silver, "parts_for", lambda rows: 8)  # as for a large table
+    judged = clean_silver.judge_silver(candidates, str(tmp_path))
+    missing = tables.read_table(spark, f"{tmp_path}/missing_products")
+    lines = clean_silver.judged_lines(candidates["order_products"], judged["orders"], missing)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    # One move of the lines and one of the kept order ids.
+    assert plan.count("- Exchange ") == 2
