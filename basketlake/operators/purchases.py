@@ -228,13 +228,17 @@ def first_basket_effect(orders: DataFrame, lines: DataFrame, products: DataFrame
     customers. Only treated customers are counted per department: the others are what
     is left of their group, and all sums are exact.
     """
-    kept = consistent_orders(orders, "order_dow")
-    customers = kept.groupBy("user_id").agg(
-        F.min(F.when(F.col("order_number") == 1, F.col("order_id"))).alias("order_id"),
+    parts = parts_for(orders)
+    kept = consistent_orders(orders, "order_dow", parts=parts)
+    started = F.when(F.col("order_number") == 1, F.col("order_id"))
+    customers = kept.repartition(parts, "user_id").groupBy("user_id").agg(
+        F.min(started).alias("order_id"),
+        F.min_by("order_dow", started).alias("order_dow"),
         F.count_if(F.col("order_number") > 1).cast("decimal(38,0)").alias("y"),
     )
-    first = customers.where("order_id is not null").join(kept.select("order_id", "order_dow"), "order_id")
+    first = customers.where("order_id is not null")
     bought = lines.where("product_id is not null").select("order_id", "product_id")
+    bought = bought.repartition(parts_for(lines), "order_id")
     bought = bought.join(first.select("order_id"), "order_id", "left_semi").distinct()
     baskets = (
         bought.join(products.select("product_id", "department_id"), "product_id", "left")

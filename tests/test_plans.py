@@ -79,6 +79,12 @@ def test_lines_are_moved_to_their_pair_without_partial_sums(spark, sf_small, mar
     assert "REPARTITION_BY_COL" in plan
 
 
+def test_first_orders_are_found_in_tasks_that_grow_in_number(spark, sf_small):
+    ex = Extracts(spark, sf_small)
+    plan = _plan(purchases.first_basket_effect(ex.orders, ex.prior_lines, ex.products))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_purchase_histories_read_lines_once(spark, sf_small):
     ex = Extracts(spark, sf_small)
     rows = purchases.order_history_features(ex.orders, ex.prior_lines).select("order_id", "basket_size", "new_products")
