@@ -40,13 +40,11 @@ def _known_gap() -> Column:
     return F.when(F.col("gap").between(*GAP_DAYS), F.col("gap"))
 
 
-def order_history_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per consistent order: the customer's past before it, and what then happened.
+def orders_with_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Consistent orders with ``basket_size, new_products, started``, NULL without products.
 
-    ``lines`` holds ``order_id, product_id``. Earlier orders are those of the customer with a
-    smaller order number. Means are NULL without values; the last two columns are NULL for
-    orders without products. The lines of an order never change the features of that order
-    or of earlier ones.
+    ``lines`` holds ``order_id, product_id``. New products are those that the customer bought
+    in no order with a smaller number; each is started by one of the first orders with it.
     """
     parts = parts_for(lines)
     kept = consistent_orders(orders, parts=parts)
@@ -65,7 +63,22 @@ def order_history_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if("new").alias("new_products"),
         F.count_if("started").alias("started"),
     )
-    rows = kept.join(baskets, "order_id", "left")
+    return kept.join(baskets, "order_id", "left")
+
+
+def order_history_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`history_features` straight from orders and lines."""
+    return history_features(orders_with_baskets(orders, lines))
+
+
+def history_features(rows: DataFrame) -> DataFrame:
+    """One row per consistent order: the customer's past before it, and what then happened.
+
+    ``rows`` come from :func:`orders_with_baskets`. They are read several times, so large ones
+    should be stored first. Earlier orders are those of the customer with a smaller order
+    number. Means are NULL without values; the last two columns are NULL for orders without
+    products. The lines of an order never change the features of that order or of earlier ones.
+    """
     past = ["orders", "gaps", "gap_days", "baskets", "basket_products"]
     steps = rows.groupBy("user_id", "order_number").agg(
         F.count(F.lit(1)).alias("orders"),

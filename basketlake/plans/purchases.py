@@ -14,9 +14,11 @@ def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and read training rows for models of a customer's next order."""
     ex = Extracts(spark, data_dir)
     lines = conform.order_lines_union(ex.prior_lines, ex.train_lines)
-    location = f"{tables.new_run_folder(spark, 'order-history')}/features"
-    tables.write_table(purchases.order_history_features(ex.orders, lines), location)
-    return tables.read_table(spark, location)
+    folder = tables.new_run_folder(spark, "order-history")
+    tables.write_table(purchases.orders_with_baskets(ex.orders, lines), f"{folder}/baskets")
+    rows = tables.read_table(spark, f"{folder}/baskets")
+    tables.write_table(purchases.history_features(rows), f"{folder}/features")
+    return tables.read_table(spark, f"{folder}/features")
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,15 @@ def test_first_orders_are_found_in_tasks_that_grow_in_number(spark, sf_small):
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_history_features_need_only_stored_baskets(spark, sf_small, tmp_path):
+    ex = Extracts(spark, sf_small)
+    purchases.orders_with_baskets(ex.orders, ex.prior_lines).write.parquet(f"{tmp_path}/baskets")
+    features = purchases.history_features(spark.read.parquet(f"{tmp_path}/baskets"))
+    assert "order_products_prior" not in _plan(features)
+    direct = purchases.order_history_features(ex.orders, ex.prior_lines)
+    assert features.exceptAll(direct).isEmpty() and features.count() == direct.count()
+
+
 def test_purchase_histories_read_lines_once(spark, sf_small):
     ex = Extracts(spark, sf_small)
     rows = purchases.order_history_features(ex.orders, ex.prior_lines).select("order_id", "basket_size", "new_products")
