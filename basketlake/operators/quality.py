@@ -212,8 +212,29 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select(F.inline(F.array(*pairs)))
 
 
+def _counts_by_key(df: DataFrame, rules: Sequence[RowRule], key_rule: KeyRule) -> DataFrame:
+    per_key = df.groupBy(*[F.col(k).alias(f"_{k}") for k in key_rule.keys]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(rule.violated()).alias(f"r{i}") for i, rule in enumerate(rules)],
+    )
+    totals = [F.sum(f"r{i}") for i in range(len(rules))] + [F.count_if(F.col("n") > 1)]
+    names = [rule.name for rule in rules] + [key_rule.name]
+    counts = per_key.agg(*[total.alias(f"t{i}") for i, total in enumerate(totals)])
+    pairs = [
+        F.struct(F.lit(name).alias("rule"), F.coalesce(f"t{i}", F.lit(0)).cast("bigint").alias("violations"))
+        for i, name in enumerate(names)
+    ]
+    return counts.select(F.inline(F.array(*pairs)))
+
+
 def evaluate(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Report of every row rule (one scan) and every key rule of ``contract``."""
+    """Report of every row rule and every key rule of ``contract``.
+
+    With a single key rule, all rules are counted in one pass over the rows of each key, so a
+    table that is still to be computed is computed once.
+    """
+    if len(contract.key_rules) == 1:
+        return _counts_by_key(df, contract.row_rules(), contract.key_rules[0])
     report = row_rule_counts(df, contract.row_rules())
     for key_rule in contract.key_rules:
         report = report.unionByName(repeated_key_count(df, key_rule.keys, key_rule.name))

@@ -79,6 +79,11 @@ def test_lines_are_moved_to_their_pair_without_partial_sums(spark, sf_small, mar
     assert "REPARTITION_BY_COL" in plan
 
 
+def test_mart_rules_are_counted_in_one_pass(spark, sf_small):
+    plan = _plan(checks.contract_reorder_features(spark, sf_small))
+    assert plan.count("order_products_prior.parquet") == 1
+
+
 def test_first_orders_are_found_in_tasks_that_grow_in_number(spark, sf_small):
     ex = Extracts(spark, sf_small)
     plan = _plan(purchases.first_basket_effect(ex.orders, ex.prior_lines, ex.products))
