@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.functions.parts import parts_for
 from basketlake.operators import analytics, approx, baskets, marts
 from basketlake.sources.extracts import (
     ORDERS_TABLE,
@@ -16,14 +17,14 @@ from basketlake.sources.extracts import (
 
 def product_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs bought together in at least 20 prior baskets."""
-    items = baskets.baskets(Extracts(spark, data_dir).prior_lines)
-    return baskets.pair_counts(items)
+    lines = Extracts(spark, data_dir).prior_lines
+    return baskets.pair_counts(baskets.baskets(lines), parts=parts_for(lines))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-to-product rules with support, confidence and lift."""
-    items = baskets.baskets(Extracts(spark, data_dir).prior_lines)
-    return baskets.association_rules(items)
+    lines = Extracts(spark, data_dir).prior_lines
+    return baskets.association_rules(baskets.baskets(lines), parts=parts_for(lines))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected communities of the frequent co-purchase graph, hot product left out."""
-    items = baskets.baskets(Extracts(spark, data_dir).prior_lines)
-    return baskets.copurchase_communities(items)
+    lines = Extracts(spark, data_dir).prior_lines
+    return baskets.copurchase_communities(baskets.baskets(lines), parts=parts_for(lines))
 
 
 def approx_unique_products_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,10 @@ def test_mart_rules_are_counted_in_one_pass(spark, sf_small):
     assert plan.count("order_products_prior.parquet") == 1
 
 
+def test_baskets_are_paired_in_tasks_that_grow_in_number(spark, sf_small):
+    assert "REPARTITION_BY_NUM" in _plan(mining.association_rules(spark, sf_small))
+
+
 def test_first_orders_are_found_in_tasks_that_grow_in_number(spark, sf_small):
     ex = Extracts(spark, sf_small)
     plan = _plan(purchases.first_basket_effect(ex.orders, ex.prior_lines, ex.products))
