@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.functions.parts import parts_for
+
 # Retention segment labels and the smallest prior-order count of each segment.
 RETENTION_SEGMENTS: tuple[tuple[str, int], ...] = (
     ("one_and_done", 1),
@@ -92,11 +94,12 @@ def pair_aggregates(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
     one aggregate, so the lines are shuffled once for both. NULL customers and
     products form their own groups; an order listed twice joins its lines twice. Most pairs
     have a line or two, so the lines are moved as they are: partial sums would be wider.
+    No task sums more lines as the table grows.
     """
     joined = lines_with_orders(orders, prior_lines).select(
         "user_id", "product_id", "reordered", "add_to_cart_order", "order_number"
     )
-    return joined.repartition("user_id", "product_id").groupBy("user_id", "product_id").agg(
+    return joined.repartition(parts_for(prior_lines), "user_id", "product_id").groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("product_id").alias("n_products"),
         F.sum("reordered").alias("sum_reordered"),
