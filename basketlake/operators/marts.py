@@ -128,6 +128,7 @@ def user_behavior(
     line_orders = prior_lines.select("order_id").distinct()
     active = orders.join(line_orders, "order_id", "left_semi")
     weekend = F.col("order_dow").isin(*weekend_codes)
+    active = active.repartition(parts_for(prior_lines), "user_id", "order_id")
     order_habits = active.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.avg("days_since_prior_order").alias("avg_days_between_orders"),
