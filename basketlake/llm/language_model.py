@@ -79,7 +79,10 @@ class Vocabulary:
         none = np.full(len(hashes), -1)
         if not len(self.hashes):
             return rare, none
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        # Sorted hashes are found faster, as neighbours read the same part of the vocabulary.
+        order, at = np.argsort(hashes), np.empty(len(hashes), dtype=np.int64)
+        at[order] = np.searchsorted(self.hashes, hashes.take(order))
+        at = np.minimum(at, len(self.hashes) - 1)
         known, rank = self.hashes[at] == hashes, self.order[at].astype(np.int64)
         leaf, slot = np.divmod(rank - OWN, SLOTS)
         number = np.where(rank < OWN, LENGTHS + SLOTS + rank, LENGTHS + slot)
@@ -92,7 +95,7 @@ class Vocabulary:
         side = (leaves[:, None] >> (self.depth - 1 - level)) & 1
         place = (slots[:, None] << self.depth) + node
         rows = (mix(place.astype(np.uint64)) % np.uint64(NODES)).astype(np.uint16)
-        return rows, self.odds.ravel()[place], (2 * side - 1).astype(np.float32)
+        return rows, self.odds.ravel().take(place), (2 * side - 1).astype(np.float32)
 
 
 class WindowModel:
@@ -126,49 +129,52 @@ class WindowModel:
 
         ``around`` has a row for each place in the window, as made by ``windows``.
         """
-        order = np.argsort(words // CLASSES, kind="stable")
-        words, leaves, around = words[order], leaves[order], around[:, order]
         group, member = np.divmod(words, CLASSES)
-        rows = np.arange(len(words))
-        hidden = np.ones((len(words), SIZE + 1), dtype=np.float32)
-        total = self.vectors[0][around[0]]
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        group, member, leaves = group.take(order), member.take(order), leaves.take(order)
+        around = around.take(order, axis=1)
+        rows = np.arange(len(order))
+        hidden = np.ones((len(order), SIZE + 1), dtype=np.float32)
+        total = self.vectors[0].take(around[0], axis=0)
         for place in range(1, len(CONTEXT)):
-            total += self.vectors[place][around[place]]
-        np.tanh(total, out=hidden[:, :SIZE])
+            total += self.vectors[place].take(around[place], axis=0)
+        hidden[:, :SIZE] = np.tanh(total, out=total)
 
-        by_class = _softmax(hidden @ self.classes)
+        # Classes and members are rows here, as numpy adds up long rows much faster than short ones.
+        by_class = _softmax(self.classes.T @ hidden.T)
         within = np.empty_like(by_class)
         bounds = np.searchsorted(group, np.arange(CLASSES + 1))
         spans = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
         for c, span in spans:
-            within[span] = hidden[span] @ self.members[c]
+            within[:, span] = self.members[c].T @ hidden[span].T
         within = _softmax(within)
-        logs = np.log(by_class[rows, group] + 1e-30) + np.log(within[rows, member] + 1e-30)
+        logs = np.log(by_class[group, rows] + 1e-30) + np.log(within[member, rows] + 1e-30)
         deep = np.flatnonzero(leaves >= 0) if self.vocabulary.depth else rows[:0]
         if len(deep):
-            nodes, odds, side = self.vocabulary.turns(words[deep] - LENGTHS, leaves[deep])
-            context, weights = hidden[deep, :SIZE], self.nodes[nodes]
+            slots = group.take(deep) * CLASSES + member.take(deep) - LENGTHS
+            nodes, odds, side = self.vocabulary.turns(slots, leaves.take(deep))
+            context, weights = total.take(deep, axis=0), self.nodes.take(nodes, axis=0)
             odds = side * (odds + np.matmul(weights, context[:, :, None])[:, :, 0])
             chance = 1 / (1 + np.exp(-np.maximum(odds, -80)))
             logs[deep] += np.log(chance).sum(axis=1)
-        out = np.empty(len(words))
+        out = np.empty(len(order))
         out[order] = logs
         if learn:
-            scale = len(words) ** 0.5
-            by_class[rows, group] -= 1
-            within[rows, member] -= 1
-            back = by_class @ self.classes.T
-            self._step(self.classes, self.seen_classes, hidden.T @ by_class / scale)
+            scale = len(order) ** 0.5
+            by_class[group, rows] -= 1
+            within[member, rows] -= 1
+            back = by_class.T @ self.classes.T
+            self._step(self.classes, self.seen_classes, (by_class @ hidden).T / scale)
             for c, span in spans:
-                back[span] += within[span] @ self.members[c].T
-                slope = hidden[span].T @ within[span] / scale
+                back[span] += within[:, span].T @ self.members[c].T
+                slope = (within[:, span] @ hidden[span]).T / scale
                 self._step(self.members[c], self.seen_members[c], slope)
             back = back[:, :SIZE]
             if len(deep):
                 wrong = side * (chance - 1)
                 back[deep] += np.matmul(wrong[:, None, :], weights)[:, 0]
                 self._step_rows(self.nodes, self.seen_nodes, nodes.ravel(), context / scale, wrong.ravel())
-            back = back * (1 - hidden[:, :SIZE] ** 2) / scale
+            back = back * (1 - total**2) / scale
             for place in range(len(CONTEXT)):
                 self._step_rows(self.vectors[place], self.seen_vectors[place], around[place], back)
         return out
@@ -191,20 +197,26 @@ class WindowModel:
         With ``factors``, one for each of ``rows``, each slope serves several rows in turn.
         """
         by_row = np.argsort(rows, kind="stable")
-        sorted_rows = rows[by_row]
+        sorted_rows = rows.take(by_row)
         starts = np.flatnonzero(np.diff(sorted_rows, prepend=sorted_rows[:1] + 1))
         if factors is None:
-            slopes = slopes[by_row]
+            slopes = slopes.take(by_row, axis=0)
         else:
-            slopes = slopes[by_row // (len(rows) // len(slopes))] * factors[by_row, None]
-        names, slope = sorted_rows[starts], np.add.reduceat(slopes, starts)
+            slopes = slopes.take(by_row // (len(rows) // len(slopes)), axis=0)
+            slopes *= factors.take(by_row)[:, None]
+        # Two neighbouring numbers are added as one complex number, which halves the steps.
+        slope = np.add.reduceat(slopes.view(np.complex64), starts).view(np.float32)
+        names = sorted_rows[starts]
         seen[names] += slope**2
         weights[names] -= RATE * slope / np.sqrt(seen[names])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Each column of ``x``, which is overwritten, as chances that add up to 1."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 def windows(numbers: np.ndarray, leaves: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:

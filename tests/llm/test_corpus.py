@@ -407,6 +407,18 @@ def test_likelihoods(spark, nothing):
     assert language_model.likelihoods(nothing).collect() == []
 
 
+def test_a_training_step_adds_up_the_slopes_of_equal_rows():
+    rng = np.random.default_rng(5)
+    slopes, factors = rng.normal(size=(2, 40, language_model.SIZE)).astype(np.float32)
+    rows = rng.integers(0, 9, (40, 3)).astype(np.uint16)
+    for places, factor in ((rows[:, 0], None), (rows.ravel(), factors[:, :3].ravel())):
+        weights, seen = np.zeros((2, 10, language_model.SIZE), dtype=np.float32)
+        language_model.WindowModel._step_rows(weights, seen + 1, places, slopes, factor)
+        total = np.zeros((10, language_model.SIZE))
+        np.add.at(total, places, slopes if factor is None else np.repeat(slopes, 3, axis=0) * factor[:, None])
+        assert np.allclose(weights, -language_model.RATE * total / np.sqrt(1 + total**2), atol=1e-6)
+
+
 def test_likelihoods_know_words_beyond_the_most_frequent(spark):
     rng = random.Random(2)
     made_up = ["".join(rng.choices("aeinorstl", k=7)) + "x" for _ in range(3000)]
